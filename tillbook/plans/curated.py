@@ -97,13 +97,21 @@ def ref_partner_orders(partner_orders_raw: DataFrame) -> DataFrame:
 
 
 def _hist_pieces(lines: DataFrame) -> DataFrame:
-    """Data lines of the export decoded and split into their raw text pieces."""
+    """Data lines of the export decoded and split into their raw text pieces.
+
+    The pieces leave through a one-row ``inline``: Catalyst pushes filters
+    through projections by substituting the projected expressions, which
+    would re-decode and re-split a line once for every rule operand
+    downstream; it does not push them through a generator, so each line is
+    decoded and split exactly once.
+    """
     text = strip_quotes(cp1252_decode(F.col("line")))
     split = lines.where(F.col("line_no") > 1).select("file_name", "line_no", split_fields(text).alias("__pieces"))
-    return split.select(
+    record = F.struct(
         "file_name", "line_no",
         *[field_at(F.col("__pieces"), i + 1).alias(name) for i, (name, _) in enumerate(HIST_SALES_FIELDS)],
     )
+    return split.select(F.inline(F.array(record)))
 
 
 def _lenient_value(name: str, dtype) -> Column:

@@ -13,8 +13,23 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table by name."""
-    return spark.read.parquet(table_path(root, name))
+    """Read a stored table by name, spread over the cluster if its scan is narrow."""
+    return spread_narrow_scan(spark.read.parquet(table_path(root, name)))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when its scan has fewer tasks.
+
+    A Parquet row group is never split, so a small table stored as one file
+    with one row group is read by a single task, and the parsing that follows
+    (JSON payloads, Windows-1252 lines) would run on one core. Large tables
+    are many files and row groups and already scan in parallel; for them this
+    is a no-op, so no shuffle is added where the data is big.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
