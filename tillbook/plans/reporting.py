@@ -47,7 +47,7 @@ def kpi_daily_region_sales(fact: DataFrame) -> DataFrame:
     return fact.groupBy("day", "region").agg(*_sales_measures(with_customers=True))
 
 
-def kpi_daily_region_sales_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def kpi_daily_region_sales_approx(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
     """As ``kpi_daily_region_sales`` but with HyperLogLog++ distinct counts.
 
     The sketch keeps a fixed-size buffer per group, so the aggregation stays
