@@ -13,3 +13,14 @@ def test_stored_layers_equal_the_lazy_jobs(spark, data_dir, scratch):
         lazy = getattr(jobs, name)
         kwargs = {"as_of": "2024-12-31"} if "as_of" in lazy.__code__.co_varnames else {}
         assert spark_rows(spark.table(name)) == spark_rows(lazy(spark, tables, **kwargs))
+
+
+def test_ensure_table_creates_an_empty_typed_table_once(spark, scratch):
+    from tillbook.sources.tables import ensure_table, append_rows, read_table
+
+    ensure_table(spark, scratch, "region_access", "role_name string, country string")
+    assert read_table(spark, scratch, "region_access").count() == 0
+    rows = spark.createDataFrame([("FR", "analyst_eu")], "country string, role_name string")
+    append_rows(rows, scratch, "region_access", ["role_name", "country"])
+    ensure_table(spark, scratch, "region_access", "role_name string, country string")
+    assert [tuple(r) for r in read_table(spark, scratch, "region_access").collect()] == [("analyst_eu", "FR")]

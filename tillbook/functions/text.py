@@ -24,7 +24,7 @@ def _cp1252_differences() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_CP1252_SRC, _CP1252_DST = _cp1252_differences()
+CP1252_FROM, CP1252_TO = _cp1252_differences()
 
 
 def cp1252_decode(binary: Column) -> Column:
@@ -34,7 +34,7 @@ def cp1252_decode(binary: Column) -> Column:
     the bytes are decoded as ISO-8859-1 (one character per byte, lossless) and
     the characters that differ are translated afterwards.
     """
-    return F.translate(F.decode(binary, "ISO-8859-1"), _CP1252_SRC, _CP1252_DST)
+    return F.translate(F.decode(binary, "ISO-8859-1"), CP1252_FROM, CP1252_TO)
 
 
 def strip_quotes(text: Column) -> Column:

@@ -8,7 +8,7 @@ their own names (``sales_tx_raw``, ``products_raw``, ``partner_orders_raw``,
 the Spark column types so both sides compare value for value.
 """
 
-from tillbook.functions.text import _CP1252_SRC, _CP1252_DST
+from tillbook.functions.text import CP1252_FROM, CP1252_TO
 
 AS_OF = "DATE '2024-12-31'"
 ROLE = "'analyst_000'"
@@ -41,7 +41,7 @@ hist_text AS (
   SELECT file_name, line_no,
     trim(translate(array_to_string(list_transform(range(octet_length(line)),
            lambda i: chr(('0x' || substr(hex(line), 2 * i + 1, 2))::INTEGER)), ''),
-         '{_CP1252_SRC}', '{_CP1252_DST}'), '"') AS s
+         '{CP1252_FROM}', '{CP1252_TO}'), '"') AS s
   FROM hist_sales_lines WHERE line_no > 1
 ),
 hist_pieces AS (SELECT file_name, line_no, string_split(s, ',') AS p FROM hist_text)"""

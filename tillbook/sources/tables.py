@@ -58,3 +58,22 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_table(spark: SparkSession, root: str, name: str, schema: str, replace: bool = False) -> str:
+    """Create an empty typed table unless it exists (or replace it when asked).
+
+    An entitlement table created this way denies everything until rows are
+    appended to it.
+    """
+    path = table_path(root, name)
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("overwrite" if replace else "ignore").parquet(path)
+    return path
+
+
+def append_rows(df: DataFrame, root: str, name: str, columns: list[str]) -> str:
+    """Append the rows of ``df`` to a stored table, matching columns by name."""
+    path = table_path(root, name)
+    df.select(*columns).write.mode("append").parquet(path)
+    return path

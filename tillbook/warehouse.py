@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillbook.plans import curated, reporting, quality
-from tillbook.sources.tables import read_table, replace_table
+from tillbook.sources.tables import read_table, replace_table, ensure_table
+from tillbook.schemas import REGION_ACCESS
 
 CURATED = ["sales_tx", "products", "partner_orders", "hist_sales_typed", "hist_sales", "hist_sales_rejects", "customers"]
 KPIS = [
@@ -38,7 +39,9 @@ def build_warehouse(spark: SparkSession, tables_dir: str, out_root: str,
         paths[name] = replace_table(df, out_root, name)
         return stored(name)
 
-    sales = put("sales_tx", curated.ref_sales_tx(raw("sales_tx_raw"), curated.country_region_map(spark)))
+    regions = put("country_region_map", curated.country_region_map(spark))
+    paths["region_access"] = ensure_table(spark, out_root, "region_access", REGION_ACCESS.simpleString())
+    sales = put("sales_tx", curated.ref_sales_tx(raw("sales_tx_raw"), F.broadcast(regions)))
     products = put("products", curated.ref_products(raw("products_raw")))
     partner = put("partner_orders", curated.ref_partner_orders(raw("partner_orders_raw")))
     typed = put("hist_sales_typed", curated.hist_sales_typed(raw("hist_sales_lines")))
