@@ -68,7 +68,10 @@ def _batch_manifest(spark: SparkSession, log: str, batch_id: int, names: list[st
         return None
     files = spark.createDataFrame([(n,) for n in names], "_file_name string")
     if isinstance(loaded_at, DataFrame):
-        manifest = files.join(F.broadcast(loaded_at.select("_file_name", "_loaded_at")), "_file_name", "left")
+        # Only this batch's files are looked up, so the broadcast side is the
+        # batch's file list, never the whole manifest.
+        known = loaded_at.select("_file_name", "_loaded_at").join(F.broadcast(files), "_file_name", "left_semi")
+        manifest = files.join(known, "_file_name", "left")
     else:
         when = loaded_at or dt.datetime.now().replace(microsecond=0)
         manifest = files.withColumn("_loaded_at", F.lit(when).cast("timestamp_ntz"))
