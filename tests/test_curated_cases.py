@@ -145,3 +145,14 @@ def test_refresh_audit_per_load(spark):
     ]
     days = sorted((r.batch_loaded_at, r.day) for r in partner_audit.affected_days_per_load(raw).collect())
     assert (fx.LOAD2, dt.date(2024, 1, 1)) in days and (fx.LOAD2, dt.date(2024, 1, 3)) in days
+
+
+def test_strict_history_load_fails_on_a_bad_value(spark):
+    good = spark.createDataFrame(fx.hist_line_rows()[:3], HIST_SALES_LINES)
+    assert curated.hist_sales_typed(good, strict=True).count() == 2
+    # A made-up line whose quantity is not a number.
+    bad_line = '"106,2024-01-02,10,P1,Home,Kitchen,N/A,10.00,0.0000,10.00,6.00,4.00,Lyon,EU,FR,web,EUR"'
+    bad = spark.createDataFrame(fx.hist_line_rows()[:1] + [("hist.csv", 2, bytearray(bad_line.encode("cp1252")))],
+                                HIST_SALES_LINES)
+    with pytest.raises(Exception, match="bad quantity"):
+        curated.hist_sales_typed(bad, strict=True).collect()

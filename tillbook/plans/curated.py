@@ -126,17 +126,28 @@ def _lenient_value(name: str, dtype) -> Column:
     return piece
 
 
-def hist_sales_typed(lines: DataFrame) -> DataFrame:
+def _strict_value(name: str, dtype) -> Column:
+    value = _lenient_value(name, dtype)
+    if dtype.typeName() == "string":
+        return value
+    message = F.format_string(f"bad {name} %s at %s:%d", F.col(name), F.col("file_name"), F.col("line_no"))
+    return F.when(value.isNull(), F.raise_error(message)).otherwise(value)
+
+
+def hist_sales_typed(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Parse the quote-wrapped Windows-1252 export into seventeen typed columns.
 
     Line 1 of every file is the header and is skipped. Pieces are bound by
-    position; a piece that is empty or not a valid value gives NULL for that
-    column only. Text pieces are kept exactly ('' stays '').
+    position; text pieces are kept exactly ('' stays ''). By default a piece
+    that is empty or not a valid value gives NULL for that column only; with
+    ``strict`` such a piece fails the load, naming the field and the line
+    (``hist_sales_cast_errors`` lists every such line up front).
     """
     pieces = _hist_pieces(lines)
+    typed = _strict_value if strict else _lenient_value
     return pieces.select(
         "file_name", "line_no",
-        *[_lenient_value(name, dtype).alias(name) for name, dtype in HIST_SALES_FIELDS],
+        *[typed(name, dtype).alias(name) for name, dtype in HIST_SALES_FIELDS],
     )
 
 
