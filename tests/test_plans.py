@@ -55,3 +55,17 @@ def test_top_k_preview_is_not_a_full_sort(spark, tables):
 def test_role_filter_broadcasts_entitlements(spark, tables):
     plan = _plan(jobs.row_access_fact_rows(spark, tables, as_of="2024-12-31"))
     assert "LeftSemi" in plan and "Broadcast" in plan
+
+
+def test_refresh_reads_only_needed_log_partitions(spark, scratch):
+    from tillbook.schemas import PAYLOAD_RAW
+    from tillbook.streaming import partner_refresh as pr
+    from tests import fixtures as fx
+
+    for batch_id, load in enumerate((fx.LOAD1, fx.LOAD2)):
+        batch = spark.createDataFrame(fx.partner_raw_rows((load,)), PAYLOAD_RAW)
+        pr.refresh_batch(spark, batch, batch_id, scratch)
+    paths = pr._paths(scratch)
+    plan = _plan(pr._state_rows(spark, paths, upto=0).where("day IN (DATE'2024-01-01')"))
+    assert "PartitionFilters: [isnotnull(_batch" in plan and "(_batch#" in plan
+    assert "PushedFilters: [IsNotNull(day), EqualTo(day,2024-01-01)]" in plan or "In(day" in plan
