@@ -83,3 +83,23 @@ def test_rejects_and_curated_split_the_lines(spark, tables):
     kept = jobs.ref_hist_sales(spark, tables, AS_OF).count()
     assert rejects.count() + kept == typed.count()
     assert rejects.join(typed, ["file_name", "line_no"], "left_anti").count() == 0
+
+
+def test_monthly_rollup_of_daily_sketches(spark, tables):
+    from tillbook.plans import reporting
+
+    fact = jobs.v_hist_sales_day(spark, tables, AS_OF)
+    daily = reporting.region_sales_sketches(fact)
+    monthly = reporting.sketch_estimates(
+        reporting.rollup_sketches(daily, [F.trunc("day", "MONTH").alias("month"), "region"]), ["month", "region"])
+    exact = fact.groupBy(F.trunc("day", "MONTH").alias("month"), "region").agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("quantity").alias("units"))
+    got = {(r.month, r.region): r for r in monthly.collect()}
+    want = {(r.month, r.region): r for r in exact.collect()}
+    assert got.keys() == want.keys()
+    for key, w in want.items():
+        g = got[key]
+        assert g.units == w.units
+        assert abs(g.orders - w.orders) <= 0.05 * w.orders + 1
+        assert abs(g.customers - w.customers) <= 0.05 * w.customers + 1

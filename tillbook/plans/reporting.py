@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tillbook.functions import day_of
 from tillbook.operators import money_sum, distinct_count, latest_days_topk
@@ -47,18 +47,19 @@ def kpi_daily_region_sales(fact: DataFrame) -> DataFrame:
     return fact.groupBy("day", "region").agg(*_sales_measures(with_customers=True))
 
 
-def kpi_daily_region_sales_approx(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """As ``kpi_daily_region_sales`` but with HyperLogLog++ distinct counts.
+def region_sales_sketches(fact: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Daily region sums plus mergeable HyperLogLog sketches of orders and customers.
 
-    The sketch keeps a fixed-size buffer per group, so the aggregation stays
-    a single hash aggregate with map-side combining, instead of the ``Expand``
-    and extra shuffle that two exact distinct counts need. Sums stay exact.
+    A sketch has a fixed size (2^lg_k registers at most; exact below a few
+    hundred values), aggregates with map-side combining, and can be merged
+    later: storing these rows lets coarser or refreshed counts be built from
+    the sketches instead of rescanning the fact. NULL ids are not counted.
     """
     return fact.groupBy("day", "region").agg(
-        F.greatest(F.approx_count_distinct("order_id", rsd),
-                   F.when(F.count("order_id") > 0, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("orders"),
-        F.greatest(F.approx_count_distinct("customer_id", rsd),
-                   F.when(F.count("customer_id") > 0, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("customers"),
+        F.hll_sketch_agg("order_id", lg_k).alias("order_sketch"),
+        # The sketch library skips empty strings, but '' is a customer id of its
+        # own: a one-character prefix keeps it (NULL stays NULL and uncounted).
+        F.hll_sketch_agg(F.concat(F.lit("#"), F.col("customer_id")), lg_k).alias("customer_sketch"),
         F.sum("quantity").alias("units"),
         money_sum("revenue").alias("revenue"),
         money_sum("cogs").alias("cogs"),
@@ -66,6 +67,41 @@ def kpi_daily_region_sales_approx(fact: DataFrame, rsd: float = 0.02) -> DataFra
     )
 
 
+def _estimate(sketch: str) -> Column:
+    return F.hll_sketch_estimate(F.col(sketch)).cast("bigint")
+
+
+def sketch_estimates(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """KPI rows from sketch rows: distinct-count estimates next to the exact sums."""
+    return sketches.select(
+        *keys, _estimate("order_sketch").alias("orders"), _estimate("customer_sketch").alias("customers"),
+        "units", "revenue", "cogs", "gross_margin",
+    )
+
+
+def rollup_sketches(sketches: DataFrame, keys: list[Column | str]) -> DataFrame:
+    """Merge sketch rows to coarser keys (for example month and region)."""
+    return sketches.groupBy(*keys).agg(
+        F.hll_union_agg("order_sketch").alias("order_sketch"),
+        F.hll_union_agg("customer_sketch").alias("customer_sketch"),
+        F.sum("units").alias("units"),
+        money_sum("revenue").alias("revenue"),
+        money_sum("cogs").alias("cogs"),
+        money_sum("gross_margin").alias("gross_margin"),
+    )
+
+
+def kpi_daily_region_sales_approx(fact: DataFrame, lg_k: int = 12) -> DataFrame:
+    """As ``kpi_daily_region_sales`` with sketch-estimated distinct counts.
+
+    Sums stay exact. The sketch keeps a fixed-size buffer per group, so the
+    aggregation is a single object-hash aggregate with map-side combining
+    instead of the ``Expand`` and extra shuffle that two exact distinct counts
+    need (relative standard error about 1.6% at ``lg_k`` 12).
+    """
+    return sketch_estimates(region_sales_sketches(fact, lg_k), ["day", "region"])
+
+
 def kpi_daily_product_sales(fact: DataFrame) -> DataFrame:
     """Orders, units, revenue, cogs and margin per day and product."""
     return fact.groupBy("day", "product_id").agg(*_sales_measures(with_customers=False))
