@@ -18,6 +18,8 @@ Subpackages:
   tables, the daily sales fact, KPI tables, data-quality checks.
 * ``streaming`` - the incremental partner-order refresh job.
 * ``jobs`` - one function per warehouse dataset taking ``(spark, tables_dir)``.
+* ``warehouse`` - builds every layer as stored Parquet tables and registers
+  them as SQL views.
 """
 
-__all__ = ["functions", "operators", "sources", "plans", "streaming", "jobs"]
+__all__ = ["functions", "operators", "sources", "plans", "streaming", "jobs", "warehouse"]
