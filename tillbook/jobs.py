@@ -268,3 +268,8 @@ def partner_refresh_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partner_affected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days each per-load partner refresh batch recomputes."""
     return partner_audit.affected_days_per_load(_raw(spark, tables_dir, "partner_orders_raw"))
+
+
+def sales_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day: rows received, rows loaded more than a day late, largest delay."""
+    return quality.sales_load_latency(_raw(spark, tables_dir, "sales_tx_raw"))

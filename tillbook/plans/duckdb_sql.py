@@ -348,3 +348,11 @@ FROM loads l LEFT JOIN received r USING (batch_loaded_at) LEFT JOIN days d USING
 SALES_TX_FILE_LOAD_SQL = """
 SELECT * EXCLUDE (_file_row), CAST(row_number() OVER (PARTITION BY _file_name ORDER BY _file_row) AS BIGINT) AS _file_row
 FROM sales_tx_raw"""
+
+SALES_LOAD_LATENCY_SQL = """
+SELECT CAST(_loaded_at AS DATE) AS load_day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(order_ts) AS BIGINT) AS dated_rows,
+       CAST(count(*) FILTER (WHERE date_diff('day', CAST(order_ts AS DATE), CAST(_loaded_at AS DATE)) > 1) AS BIGINT)
+         AS late_rows,
+       CAST(max(date_diff('day', CAST(order_ts AS DATE), CAST(_loaded_at AS DATE))) AS BIGINT) AS max_delay_days
+FROM sales_tx_raw GROUP BY 1"""
