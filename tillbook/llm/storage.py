@@ -1,0 +1,19 @@
+"""Intermediate tables on the cluster's shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillbook.sources.tables import shared_scratch
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage, so a lost executor costs a reread and not a
+    recomputation. A join with the reread table also shuffles both sides
+    plainly, which lets adaptive execution split a hot key.
+    """
+    path = shared_scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
