@@ -26,8 +26,8 @@ from tillbook.llm.components import connected_components
 from tillbook.llm.storage import stored
 from tillbook.llm.text_arrays import mix, span_hashes, text_chunks, word_bounds
 
-#: Bits of an n-gram's hash that tell it apart; the bits above choose its fragment.
-GRAM_BITS = 48
+#: An n-gram is known by its fragment and this many bits of its hash; the bits above 48 choose the fragment.
+GRAM_BITS = 40
 GRAM_MASK = np.uint64(2**GRAM_BITS - 1)
 #: Parts into which a text's shared n-grams are cut for counting overlaps.
 PARTS = 4
@@ -94,30 +94,36 @@ def _survey(n: int, frequent: int):
     return run
 
 
-def _packed(group: int, prints, sizes, counts, grams, seen=None) -> dict:
-    """One row that holds the n-grams of many texts as plain arrays."""
+def _packed(group: int, prints, sizes, counts, grams, fragment=None, seen=None) -> dict:
+    """One row that holds the n-grams of many texts as plain arrays.
+
+    Without ``fragment`` all n-grams are of the fragment ``group``.
+    """
     return {
         "slot": group,
         "prints": prints.astype(np.int64).tobytes(),
         "sizes": sizes.astype(np.int32).tobytes(),
         "counts": counts.astype(np.int32).tobytes(),
         "low": (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes(),
-        "high": (grams >> np.uint64(32)).astype(np.uint16).tobytes(),
+        "high": (grams >> np.uint64(32) & np.uint64(0xFF)).astype(np.uint8).tobytes(),
+        "fragment": b"" if fragment is None else fragment.astype(np.int32).tobytes(),
         "seen": b"" if seen is None else np.minimum(seen, 2**31 - 1).astype(np.int32).tobytes(),
     }
 
 
-PACKED = "slot int, prints binary, sizes binary, counts binary, low binary, high binary, seen binary"
-PACKED_ARROW = pa.schema([("slot", pa.int32())] + [(c, pa.binary()) for c in ("prints", "sizes", "counts", "low", "high", "seen")])
+PACKED = "slot int, prints binary, sizes binary, counts binary, low binary, high binary, fragment binary, seen binary"
+PACKED_ARROW = pa.schema([("slot", pa.int32())] + [(c, pa.binary()) for c in ("prints", "sizes", "counts", "low", "high", "fragment", "seen")])
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
     read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    grams = read("low", np.uint32).astype(np.uint64) | (read("high", np.uint16).astype(np.uint64) << np.uint64(32))
+    grams = read("low", np.uint32).astype(np.uint64) | (read("high", np.uint8).astype(np.uint64) << np.uint64(32))
+    fragment = read("fragment", np.int32)
+    grams |= (fragment if len(fragment) else np.full(len(grams), table.column("slot")[0].as_py())).astype(np.uint64) << np.uint64(GRAM_BITS)
     return read("prints", np.int64), read("sizes", np.int32), read("counts", np.int32), grams, read("seen", np.int32)
 
 
-def _split_by(slots: np.ndarray, prints, sizes, texts, grams, seen=None) -> Iterator[dict]:
+def _split_by(slots: np.ndarray, prints, sizes, texts, grams, fragments: int, seen=None) -> Iterator[dict]:
     """Pack n-grams (with the position of their text) by slot, in the order of their texts."""
     order = np.lexsort((texts, slots))
     slots, texts, grams = slots[order], texts[order], grams[order]
@@ -125,7 +131,14 @@ def _split_by(slots: np.ndarray, prints, sizes, texts, grams, seen=None) -> Iter
     edges = np.flatnonzero(np.diff(slots, prepend=-1, append=-1))
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         own, counts = np.unique(texts[a:b], return_counts=True)
-        yield _packed(int(slots[a]), prints[own], sizes[own], counts, grams[a:b], None if seen is None else seen[a:b])
+        implied = seen is None and slots[a] < fragments
+        of = None if implied else (grams[a:b] >> np.uint64(GRAM_BITS)).astype(np.int64)
+        yield _packed(int(slots[a]), prints[own], sizes[own], counts, grams[a:b], of, None if seen is None else seen[a:b])
+
+
+def _gram_ids(grams: np.ndarray, fragments: int) -> np.ndarray:
+    """Fragment and distinguishing bits of every n-gram, as one number."""
+    return ((grams >> np.uint64(48)) * np.uint64(fragments) >> np.uint64(16)) << np.uint64(GRAM_BITS) | (grams & GRAM_MASK)
 
 
 def _to_fragments(n: int, fragments: int, known: np.ndarray):
@@ -137,7 +150,7 @@ def _to_fragments(n: int, fragments: int, known: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0), 16 << 20):
+            for _, data, offsets in text_chunks(batch.column(0)):
                 grams, sizes, prints = gram_sets(data, offsets, n)
                 own = _first_copies(prints)
                 begins = np.cumsum(sizes) - sizes
@@ -145,11 +158,12 @@ def _to_fragments(n: int, fragments: int, known: np.ndarray):
                 if not len(grams):
                     continue
                 texts = np.repeat(np.arange(len(own)), sizes[own])
-                slots = ((grams >> np.uint64(GRAM_BITS)) * np.uint64(fragments) >> np.uint64(64 - GRAM_BITS)).astype(np.int64)
+                grams = _gram_ids(grams, fragments)
+                slots = (grams >> np.uint64(GRAM_BITS)).astype(np.int64)
                 if len(known):
                     hot = known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams
                     slots[hot] = fragments + (prints[own] % fragments)[texts[hot]]
-                rows = list(_split_by(slots, prints[own], sizes[own], texts, grams & GRAM_MASK))
+                rows = list(_split_by(slots, prints[own], sizes[own], texts, grams, fragments))
                 yield pa.RecordBatch.from_pylist(rows, PACKED_ARROW)
 
     return run
@@ -157,9 +171,6 @@ def _to_fragments(n: int, fragments: int, known: np.ndarray):
 
 def _shared_in_fragment(fragments: int, known: np.ndarray, known_counts: np.ndarray):
     """Keep a fragment's n-grams that at least two different texts hold, with their number of texts."""
-    order = np.argsort(known & GRAM_MASK)
-    hot, hot_counts = (known & GRAM_MASK)[order], known_counts[order]
-
     def run(table: pa.Table) -> pa.Table:
         prints, sizes, counts, grams, _ = _unpacked(table)
         own = _first_copies(prints)
@@ -169,20 +180,20 @@ def _shared_in_fragment(fragments: int, known: np.ndarray, known_counts: np.ndar
         prints, sizes = prints[own], sizes[own]
         if table.column("slot")[0].as_py() >= fragments:
             # Above every count of other n-grams, so that the order is one for all texts.
-            seen = hot_counts[np.searchsorted(hot, grams)] + 2**30
+            seen = known_counts[np.searchsorted(known, grams)] + 2**30
         else:
             _, which, seen = np.unique(grams, return_inverse=True, return_counts=True)
             seen = np.minimum(seen[which], 2**30 - 1)
         keep = seen > 1
-        rows = list(_split_by((prints % fragments)[texts[keep]], prints, sizes, texts[keep], grams[keep], seen[keep]))
+        rows = list(_split_by((prints % fragments)[texts[keep]], prints, sizes, texts[keep], grams[keep], fragments, seen[keep]))
         return pa.Table.from_pylist(rows, PACKED_ARROW)
 
     return run
 
 
-SHARED = "print bigint, n int, part int, grams array<bigint>, rarest array<bigint>"
+SHARED = "print bigint, n int, apart double, part int, grams array<bigint>, rarest array<struct<gram:bigint,at:int>>"
 SHARED_ARROW = pa.schema(
-    [("print", pa.int64()), ("n", pa.int32()), ("part", pa.int32()), ("grams", pa.list_(pa.int64())), ("rarest", pa.list_(pa.int64()))]
+    [("print", pa.int64()), ("n", pa.int32()), ("apart", pa.float64()), ("part", pa.int32()), ("grams", pa.list_(pa.int64())), ("rarest", pa.list_(pa.struct([("gram", pa.int64()), ("at", pa.int32())])))]
 )
 
 
@@ -193,7 +204,7 @@ def _texts_with_partners(percent: int):
         prints, sizes, counts, grams, seen = _unpacked(table)
         texts = np.repeat(prints, counts)
         order = np.lexsort((grams, seen, texts))
-        texts, grams = texts[order], grams[order].astype(np.int64)
+        texts, grams, common = texts[order], grams[order].astype(np.int64), np.log(seen[order] % 2**30)
         own, begins, shared = np.unique(texts, return_index=True, return_counts=True)
         position = np.argsort(prints, kind="stable")
         n = sizes[position][np.searchsorted(prints[position], own)]
@@ -202,10 +213,13 @@ def _texts_with_partners(percent: int):
         for k in np.flatnonzero(shared >= least):
             held = grams[begins[k] : begins[k] + shared[k]]
             # Of the n - least + 1 rarest n-grams, the first ones are held by no other text.
-            rare = held[: max(0, int(shared[k] - least[k] + 1))]
+            alone = int(n[k] - shared[k])
+            rare = held[: max(0, int(shared[k] - least[k] + 1))].tolist()
+            # The original of many edited copies holds their common n-grams and so is least apart.
+            apart = -common[begins[k] : begins[k] + shared[k]].sum() / n[k]
             for part in range(PARTS):
                 if len(mine := held[held % PARTS == part]):
-                    rows.append({"print": own[k], "n": n[k], "part": part, "grams": mine, "rarest": rare[rare % PARTS == part]})
+                    rows.append({"print": own[k], "n": n[k], "apart": apart, "part": part, "grams": mine, "rarest": [{"gram": g, "at": alone + i} for i, g in enumerate(rare) if g % PARTS == part]})
         return pa.Table.from_pylist(rows, SHARED_ARROW)
 
     return run
@@ -256,11 +270,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, frequent: in
         .limit(frequent)
         .toPandas()
     )
-    known = common["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    known, known_counts = known[order], common["seen"].to_numpy(np.int64)[order]
+    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    known, first = np.unique(_gram_ids(common["gram"].to_numpy(np.int64).view(np.uint64), fragments), return_index=True)
+    known_counts = common["seen"].to_numpy(np.int64)[first]
 
-    fragments = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = stored(
         docs.select("text")
         .mapInArrow(_to_fragments(n, fragments, known), PACKED)
@@ -270,26 +283,22 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, frequent: in
         .applyInArrow(_texts_with_partners(percent), SHARED),
         "shared-grams",
     )
-    rarest = shared.select(F.explode("rarest").alias("gram"), "print", "n")
-
-    hubs = stored(rarest.groupBy("gram").agg(F.min("print").alias("a"), F.max("print").alias("last")).where("a < last").select("gram", "a"), "hubs")
-    to_hubs = stored(rarest.join(hubs, "gram").where("print <> a").select("a", F.col("print").alias("b")).distinct(), "pairs")
-    links = stored(_links(to_hubs, shared, percent), "links")
+    rarest = shared.select(F.inline("rarest"), "print", "n", "apart")
+    # Before the first n-gram that a pair shares, each text may hold only so many others.
+    in_reach = " AND ".join(f"{100 + percent} * ({n} - {at}) >= {percent} * (n + n_a)" for n, at in (("n", "at"), ("n_a", "at_a")))
+
+    # Each text is first compared with the most typical text that shares one of its rarest n-grams.
+    hubs = stored(rarest.groupBy("gram").agg(F.min(F.struct("apart", F.col("print").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"))).alias("hub")).select("gram", "hub", "hub.*"), "hubs")
+    best = rarest.drop("apart").join(hubs, "gram").where("print <> a").where(in_reach).groupBy(F.col("print").alias("b")).agg(F.min("hub")["a"].alias("a"))
+    links = stored(_links(stored(best.select("a", "b"), "pairs"), shared, percent), "links")
     groups = connected_components(links)
 
-    # Whatever candidates are left lie in different components.
+    # Whatever pairs are left between different components are all compared.
     placed = rarest.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    placed = stored(placed.join(stored(mixed, "mixed"), "gram"), "candidates")
-    other = placed.toDF("gram", "b", "n_b", "component_b")
-    rest = (
-        placed.join(other, "gram")
-        .where("print < b AND component <> component_b")
-        .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
-        .select(F.col("print").alias("a"), "b")
-        .distinct()
-        .join(to_hubs, ["a", "b"], "left_anti")
-    )
+    ends = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = stored(placed.join(stored(ends.where("low < high").select("gram"), "mixed"), "gram").select("gram", "print", "n", "at", "component"), "candidates")
+    other = placed.toDF("gram", "a", "n_a", "at_a", "component_a")
+    rest = placed.join(other, "gram").where("a < print AND component <> component_a").where(in_reach).select("a", F.col("print").alias("b")).distinct()
     more = stored(_links(stored(rest, "pairs"), shared, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
