@@ -50,7 +50,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, rep
 def _permuted(index: Column, turn: Column, blocks: Column, number: Column) -> Column:
     """Position ``index`` of a source's pseudorandom block order in the given turn."""
     options = F.array_sort(F.transform(F.array(*map(F.lit, STRIDES)), lambda p: F.struct(F.xxhash64(p, number, turn).alias("rank"), p.cast("long").alias("p"))))
-    stride = F.filter(options, lambda o: o["p"] % blocks != 0)[0]["p"]
+    # A single block has no stride, and needs none.
+    stride = F.coalesce(F.get(F.filter(options, lambda o: o["p"] % blocks != 0), F.lit(0))["p"], F.lit(1))
     return (index * (stride % blocks) + F.pmod(F.xxhash64(number, turn), blocks)) % blocks
 
 
@@ -103,7 +104,7 @@ def mixture_plan(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: f
 
     ``docs`` has doc_id, text and source. Returns per row: doc_id, size (its
     words), source_size, target (words wanted of its source) and taken. What a
-    source gives is within one block of its target, and no text gives more than
+    source gives is within three blocks of its target, and no text gives more than
     ``repeats`` times its words. Reruns over the same rows agree.
 
     NULL and empty texts have size 0 and give nothing. NULL is a source of its

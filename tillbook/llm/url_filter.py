@@ -41,7 +41,7 @@ def _shrunk(counts: DataFrame, level: str, parent: DataFrame, above: str) -> Dat
     joined = stored(counts, level).join(parent.select(above, F.col("mean").alias("prior")), above)
     # The prior weighs as much as the spread between siblings allows (method of moments).
     spread = joined.agg(
-        F.sum(F.expr("n * pow(bad / n - prior, 2)")).alias("seen"), F.sum(F.expr("prior * (1 - prior)")).alias("chance"), F.sum(F.expr("n * prior * (1 - prior)")).alias("full")
+        F.sum(F.expr("n * pow(bad / nullif(n, 0) - prior, 2)")).alias("seen"), F.sum(F.expr("prior * (1 - prior)")).alias("chance"), F.sum(F.expr("n * prior * (1 - prior)")).alias("full")
     ).select(F.expr("coalesce(least(greatest(full / nullif(greatest(seen - chance, 0), 0), 2), 1000), 1000)").alias("strength"))
     a, b = F.expr("strength * prior + bad"), F.expr("strength * (1 - prior) + n - bad")
     return joined.join(F.broadcast(spread)).select(level, above, (a / (a + b)).alias("mean"), F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1))).alias("deviation"))
