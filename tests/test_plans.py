@@ -69,14 +69,3 @@ def test_refresh_reads_only_needed_log_partitions(spark, scratch):
     plan = _plan(pr._state_rows(spark, paths, upto=0).where("day IN (DATE'2024-01-01')"))
     assert "PartitionFilters: [isnotnull(_batch" in plan and "(_batch#" in plan
     assert "PushedFilters: [IsNotNull(day), EqualTo(day,2024-01-01)]" in plan or "In(day" in plan
-
-
-def test_sized_broadcast_only_within_its_bound(spark):
-    from tillbook.operators import sized_broadcast
-
-    fact = spark.range(100).withColumnRenamed("id", "k")
-    dim = spark.range(5).withColumnRenamed("id", "k")
-    small = _plan(fact.join(sized_broadcast(dim, max_rows=10), "k"))
-    large = _plan(fact.join(sized_broadcast(dim, max_rows=2), "k"))
-    assert "strategy=broadcast" in small
-    assert "strategy=broadcast" not in large

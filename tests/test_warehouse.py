@@ -9,7 +9,7 @@ def test_stored_layers_equal_the_lazy_jobs(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     build_warehouse(spark, tables, scratch, as_of="2024-12-31")
     register_views(spark, scratch)
-    for name in ("kpi_daily_region_sales", "kpi_daily_product_sales_enriched", "kpi_daily_partner_sales"):
+    for name in ("v_hist_sales_day", "kpi_daily_region_sales", "kpi_daily_product_sales_enriched", "kpi_daily_partner_sales"):
         lazy = getattr(jobs, name)
         kwargs = {"as_of": "2024-12-31"} if "as_of" in lazy.__code__.co_varnames else {}
         assert spark_rows(spark.table(name)) == spark_rows(lazy(spark, tables, **kwargs))

@@ -1,14 +1,14 @@
 """Reusable DataFrame -> DataFrame building blocks of the warehouse."""
 
 from tillbook.operators.dedup import latest_per_key, NEWEST_FIRST
-from tillbook.operators.joins import sized_broadcast, lookup_join, literal_lookup
+from tillbook.operators.joins import literal_lookup
 from tillbook.operators.rules import failed_rules, passes_all
 from tillbook.operators.measures import money_sum, distinct_count
 from tillbook.operators.access import entitled_countries, row_access_filter
 from tillbook.operators.topk import latest_days_topk
 
 __all__ = [
-    "latest_per_key", "NEWEST_FIRST", "sized_broadcast", "lookup_join", "literal_lookup",
+    "latest_per_key", "NEWEST_FIRST", "literal_lookup",
     "failed_rules", "passes_all", "money_sum", "distinct_count", "entitled_countries",
     "row_access_filter", "latest_days_topk",
 ]

@@ -1,29 +1,8 @@
-"""Joins against dimension tables with an explicit size check on broadcasts."""
+"""Lookup tables whose size the code fixes."""
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-# Row bound under which a dimension is shipped to every task. Dimensions above
-# it are joined by shuffle (adaptive execution may still switch to a broadcast
-# join once it has measured the real size).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    Counting runs one small job over the dimension; it is meant for
-    dimensions and key lists whose size is not known from their construction.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def literal_lookup(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small lookup table from literal rows; its size is fixed by the code."""
     return F.broadcast(spark.createDataFrame(rows, schema))
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
-    """Left outer join of a fact to a dimension; unmatched rows keep NULLs."""
-    return fact.join(dim, on, how)

@@ -79,6 +79,10 @@ def _batch_manifest(spark: SparkSession, log: str, batch_id: int, names: list[st
     return spark.read.parquet(log).where(F.col("_load_batch") == batch_id).select("_file_name", "_loaded_at")
 
 
+#: A file may arrive long after it was last modified; none is too old to load.
+ANY_AGE = "36500d"
+
+
 def append_new_files(
     spark: SparkSession,
     stage_root: str,
@@ -105,6 +109,7 @@ def append_new_files(
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
     )
     if glob:
         listing = listing.option("pathGlobFilter", glob)

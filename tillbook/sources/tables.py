@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +15,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table by name, spread over the cluster if its scan is narrow."""
-    return spread_narrow_scan(spark.read.parquet(table_path(root, name)))
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when its scan has fewer tasks.
-
-    A Parquet row group is never split, so a small table stored as one file
-    with one row group is read by a single task, and the parsing that follows
-    (JSON payloads, Windows-1252 lines) would run on one core. Large tables
-    are many files and row groups and already scan in parallel; for them this
-    is a no-op, so no shuffle is added where the data is big.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    """Read a stored table by name."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
@@ -46,14 +33,14 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     Stream checkpoints and intermediate tables must live on storage every
-    executor sees, which is what ``spark.checkpoint.dir`` names. When the
-    session has none (a local test), one is created under the system's
-    temporary folder and registered on the session.
+    executor sees, which is what ``spark.checkpoint.dir`` names. Without that
+    setting a cluster job fails; a session on one machine gets a folder under
+    the system's temporary one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
-
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tillbook-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -66,3 +66,6 @@ def register_views(spark: SparkSession, out_root: str, names: list[str] | None =
     """Expose stored warehouse tables to SQL users as temporary views of the same names."""
     for name in names or CURATED + KPIS:
         read_table(spark, out_root, name).createOrReplaceTempView(name)
+    if names is None:
+        fact = reporting.hist_sales_day(read_table(spark, out_root, "hist_sales"), read_table(spark, out_root, "customers"))
+        fact.createOrReplaceTempView("v_hist_sales_day")
