@@ -4,7 +4,9 @@ Each source is one long stream of words, cut into blocks. Every source has as
 many slots in the mix as its target needs; each slot draws its output shard, so
 a shard's counts by source are multinomial. Slots take a source's blocks in a
 pseudorandom permutation, a new one each time all blocks have been used, and
-find them by index. Everything runs as DataFrame operations.
+find them by index. What remains of a source after its last full block comes at
+the end of every turn, and the last slot takes only the words still missing, so
+each source gives exactly its target. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -64,7 +66,7 @@ def drawn_blocks(docs: DataFrame, weights: tuple[int, ...], share: float, repeat
     """
     targets = stored(source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats), "targets")
     same = docs["source"].eqNullSafe(targets["source"])
-    docs = docs.join(F.broadcast(targets), same).drop(targets["source"])
+    docs = docs.join(targets, same).drop(targets["source"])
     # Running word counts by source: within buckets first, then over the buckets' sums.
     buckets = -(-docs.count() // 2000) or 1
     in_bucket = Window.partitionBy("bucket").orderBy("number", "doc_id", "size", "key", "row")
@@ -77,9 +79,14 @@ def drawn_blocks(docs: DataFrame, weights: tuple[int, ...], share: float, repeat
 
     spread = placed.where("size > 0").select("row", "number", "start", "size", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")).alias("block"))
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
-    parts = spread.select("row", "number", "block", first.alias("first"), (F.least((F.col("block") + 1) * block_words - F.col("start"), "size") - first).alias("words"))
+    parts = spread.select("row", "number", "block", first.alias("first"), (F.least((F.col("block") + 1) * block_words - F.col("start"), "size") - first).alias("words"), F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0)).alias("at"))
 
-    quotas = targets.where("source_size > 0").select("number", F.ceil(F.col("source_size") / block_words).alias("blocks"), F.round(F.col("target") / block_words).cast("long").alias("slots"))
+    quotas = (
+        targets.where("source_size > 0")
+        .withColumn("wanted", F.round("target").cast("long"))
+        .selectExpr("number", f"source_size div {block_words} AS full", f"ceil(source_size / {block_words}) AS blocks", "wanted div source_size AS turns", "wanted % source_size AS rest")
+        .withColumn("slots", F.expr(f"turns * blocks + ceil(rest / {block_words})"))
+    )
     chunk = 10_000
     shards = F.greatest(F.ceil(F.sum("slots").over(Window.partitionBy()) / chunk), F.lit(1))
     slots = (
@@ -89,9 +96,13 @@ def drawn_blocks(docs: DataFrame, weights: tuple[int, ...], share: float, repeat
         .repartition("number", "chunk")
         .withColumn("slot", F.explode(F.expr(f"sequence(chunk * {chunk}, least((chunk + 1) * {chunk}, slots) - 1)")))
         .withColumn("turn", F.expr("slot div blocks"))
-        .select("number", _permuted(F.col("slot") % F.col("blocks"), F.col("turn"), F.col("blocks"), F.col("number")).alias("block"), F.pmod(F.xxhash64("number", "slot"), "shards").alias("shard"), "turn")
+        .withColumn("index", F.expr("slot % blocks"))
+        .withColumn("room", F.expr(f"if(turn < turns, {block_words}, least({block_words}, rest - index * {block_words}))"))
+        .withColumn("block", F.when(F.col("index") < F.col("full"), _permuted(F.col("index"), F.col("turn"), F.greatest("full", F.lit(1)), F.col("number"))).otherwise(F.col("full")))
+        .select("number", "block", F.pmod(F.xxhash64("number", "slot"), "shards").alias("shard"), "turn", "room")
     )
-    return placed.drop("bucket", "start", "offset", "number"), parts.join(slots, ["number", "block"]).select("row", "first", "words", "shard", "turn")
+    drawn = parts.join(slots, ["number", "block"]).withColumn("words", F.least("words", F.col("room") - F.col("at"))).where("words > 0")
+    return placed.drop("bucket", "start", "offset", "number"), drawn.select("row", "first", "words", "shard", "turn")
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -103,8 +114,8 @@ def mixture_plan(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: f
     """How many words of each text a mix takes, repeats counted.
 
     ``docs`` has doc_id, text and source. Returns per row: doc_id, size (its
-    words), source_size, target (words wanted of its source) and taken. What a
-    source gives is within three blocks of its target, and no text gives more than
+    words), source_size, target (words wanted of its source) and taken. A
+    source gives its target, rounded to whole words, and no text gives more than
     ``repeats`` times its words. Reruns over the same rows agree.
 
     NULL and empty texts have size 0 and give nothing. NULL is a source of its
