@@ -311,11 +311,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, frequent: in
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` with one text of each group of near duplicates: that of the smallest doc_id.
+    """``docs`` with one text of each group of near duplicates.
 
-    Rows with equal doc_id and text are one text. Texts without words, and rows
-    with a NULL doc_id, have no partner and stay.
+    Rows are told apart by their place and not by doc_id, which may be NULL or
+    repeated: different texts under one doc_id are judged each for itself, and
+    of repeated rows one stays. Texts without words have no partner and stay.
     """
-    groups = near_duplicates(docs, n, percent)
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(others, "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
+    place = "row_place"
+    while place in docs.columns:
+        place += "_"
+    placed = stored(docs.withColumn(place, F.monotonically_increasing_id()), "placed")
+    groups = near_duplicates(placed.select(F.col(place).alias("doc_id"), "text"), n, percent)
+    others = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(place)), "duplicates")
+    return placed.join(others, place, "left_anti").select(*docs.columns)
