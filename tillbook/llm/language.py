@@ -131,11 +131,14 @@ def learn_languages(labelled: DataFrame, sample_texts: int = 40, sample_letters:
 
     The sample is bounded: per language the ``sample_texts`` texts that come
     first in a pseudorandom order, joined up to ``sample_letters`` letters.
+    Texts of 100 to 10,000 characters go first, so that neither scraps nor a
+    single long text speak for a language that has others.
     """
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL AND length(text) BETWEEN 100 AND 10000")
-    picked = usable.select("doc_id", "lang").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= sample_texts).select("doc_id")
-    rows = usable.join(F.broadcast(picked.distinct()), "doc_id").select("doc_id", "lang", "text").toPandas().sort_values(["lang", "doc_id", "text"])
+    typical = F.length("text").between(100, 10_000)
+    turn = Window.partitionBy("lang").orderBy(F.desc("typical"), F.xxhash64("doc_id"), "doc_id")
+    usable = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL").withColumn("typical", typical)
+    picked = usable.select("doc_id", "lang", "typical").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= sample_texts).select("doc_id")
+    rows = usable.join(F.broadcast(picked.distinct()), "doc_id").select("doc_id", "lang", F.substring("text", 1, sample_letters).alias("text")).toPandas().sort_values(["lang", "doc_id", "text"])
     joined = {lang: "\n".join(own["text"]).encode() for lang, own in rows.groupby("lang")}
     samples = {k: letters_only(np.frombuffer(v, np.uint8), np.array([0, len(v)]))[0][:sample_letters] for k, v in joined.items()}
     symbol_of = np.zeros(256, np.uint8)
