@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillbook.sources.tables import read_table
-from tillbook.plans import curated, reporting, quality, access, partner_audit
+from tillbook.plans import analysis, curated, reporting, quality, access, partner_audit
 
 SAMPLE_ROLE = "analyst_000"
 
@@ -273,3 +273,32 @@ def partner_affected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load day: rows received, rows loaded more than a day late, largest delay."""
     return quality.sales_load_latency(_raw(spark, tables_dir, "sales_tx_raw"))
+
+
+# Analyses ------------------------------------------------------------------
+
+def sales_load_latency_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day: percentiles of the delay between order day and load day."""
+    return analysis.sales_load_latency_distribution(_raw(spark, tables_dir, "sales_tx_raw"))
+
+
+def hist_sales_duplicate_lines(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per export file: repeated lines, and the rows and revenue counted again because of them."""
+    return analysis.hist_sales_duplicate_lines(_raw(spark, tables_dir, "hist_sales_lines"), as_of)
+
+
+def partner_order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes of partner orders with their number and median time."""
+    return analysis.partner_order_status_changes(_raw(spark, tables_dir, "partner_orders_raw"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Products bought in the same order, how often, and how much more often than by chance."""
+    return analysis.products_bought_together(ref_hist_sales(spark, tables_dir, as_of))
+
+
+def daily_sales_vs_catalog_price(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Daily product revenue against its value at the catalog price in force that day."""
+    return analysis.daily_sales_vs_catalog_price(
+        kpi_daily_product_sales(spark, tables_dir, as_of), _raw(spark, tables_dir, "products_raw")
+    )

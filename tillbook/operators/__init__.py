@@ -6,9 +6,10 @@ from tillbook.operators.rules import failed_rules, passes_all
 from tillbook.operators.measures import money_sum, distinct_count
 from tillbook.operators.access import entitled_countries, row_access_filter
 from tillbook.operators.topk import latest_days_topk
+from tillbook.operators.percentiles import exact_percentiles
 
 __all__ = [
     "latest_per_key", "NEWEST_FIRST", "literal_lookup",
     "failed_rules", "passes_all", "money_sum", "distinct_count", "entitled_countries",
-    "row_access_filter", "latest_days_topk",
+    "row_access_filter", "latest_days_topk", "exact_percentiles",
 ]

@@ -356,3 +356,71 @@ SELECT CAST(_loaded_at AS DATE) AS load_day, CAST(count(*) AS BIGINT) AS rows,
          AS late_rows,
        CAST(max(date_diff('day', CAST(order_ts AS DATE), CAST(_loaded_at AS DATE))) AS BIGINT) AS max_delay_days
 FROM sales_tx_raw GROUP BY 1"""
+
+SALES_LOAD_LATENCY_DISTRIBUTION_SQL = """
+WITH delays AS (
+  SELECT CAST(_loaded_at AS DATE) AS load_day, date_diff('day', CAST(order_ts AS DATE), CAST(_loaded_at AS DATE)) AS delay
+  FROM sales_tx_raw
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY load_day ORDER BY delay NULLS LAST) AS k, count(delay) OVER (PARTITION BY load_day) AS n
+  FROM delays
+)
+SELECT load_day, count(delay) AS rows_timed, """ + ", ".join(
+    f"min(delay) FILTER (WHERE 100 * k >= {p} * n) AS p{p}" for p in (50, 90, 95, 99)) + """
+FROM ranked GROUP BY load_day"""
+
+HIST_SALES_DUPLICATE_LINES_SQL = "WITH " + _HIST_TYPED + """,
+ranked AS (
+  SELECT file_name, line_no, row_number() OVER (PARTITION BY line ORDER BY file_name, line_no) > 1 AS again,
+         row_number() OVER (PARTITION BY line, file_name ORDER BY line_no) > 1 AS again_in_file
+  FROM hist_sales_lines WHERE line_no > 1
+)
+SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE again) AS repeats,
+       count(*) FILTER (WHERE again_in_file) AS repeats_in_file, count(*) FILTER (WHERE again AND kept) AS kept_repeats,
+       CAST(coalesce(sum(revenue) FILTER (WHERE again AND kept), 0) AS DECIMAL(38,2)) AS kept_revenue
+FROM ranked JOIN (SELECT file_name, line_no, revenue, """ + " AND ".join(f"coalesce({r}, false)" for _, r in _HIST_RULES) + """ AS kept
+                  FROM hist_typed) USING (file_name, line_no)
+GROUP BY file_name"""
+
+PARTNER_ORDER_STATUS_CHANGES_SQL = "WITH " + _PARTNER_FEED + """,
+steps AS (
+  SELECT partner, upper(status) AS to_status, lag(upper(status)) OVER w AS from_status,
+         date_diff('second', date_trunc('second', lag(event_ts) OVER w), date_trunc('second', event_ts)) AS seconds
+  FROM feed WHERE partner_order_id IS NOT NULL AND status IS NOT NULL
+  WINDOW w AS (PARTITION BY partner_order_id ORDER BY _loaded_at, _file_row, _file_name)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY partner, from_status, to_status ORDER BY seconds NULLS LAST) AS k,
+         count(seconds) OVER (PARTITION BY partner, from_status, to_status) AS n
+  FROM steps WHERE from_status <> to_status
+)
+SELECT partner, from_status, to_status, count(*) AS changes, count(seconds) AS timed_changes,
+       min(seconds) FILTER (WHERE 2 * k >= n) AS median_seconds
+FROM ranked GROUP BY partner, from_status, to_status"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + _REF_HIST + """,
+items AS (SELECT DISTINCT order_id, product_id FROM ref_hist WHERE product_id <> ''),
+sold AS (SELECT product_id, count(*) AS orders FROM items GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM ref_hist) / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b"""
+
+DAILY_SALES_VS_CATALOG_PRICE_SQL = "WITH " + _REF_HIST + """,
+kpi AS (
+  SELECT order_date AS day, product_id, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+  FROM ref_hist GROUP BY 1, 2
+), versions AS (
+  SELECT json_extract_string(payload, '$.sku') AS sku, CAST(json_extract_string(payload, '$.price') AS DECIMAL(10,2)) AS price,
+         _loaded_at, _file_row, _file_name
+  FROM products_raw
+), priced AS (
+  SELECT k.*, v.price AS catalog_price
+  FROM kpi k LEFT JOIN versions v ON v.sku = k.product_id AND CAST(v._loaded_at AS DATE) <= k.day
+  QUALIFY row_number() OVER (PARTITION BY k.day, k.product_id ORDER BY v._loaded_at DESC, v._file_row DESC, v._file_name DESC) = 1
+)
+SELECT *, CAST(units * catalog_price AS DECIMAL(38,2)) AS catalog_value,
+       CAST(revenue - units * catalog_price AS DECIMAL(38,2)) AS price_gap
+FROM priced"""
