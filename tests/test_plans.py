@@ -30,7 +30,7 @@ def test_no_python_udf_and_no_cartesian_product(spark, tables, name):
 
 
 def test_raw_scans_read_only_needed_columns(spark, tables):
-    plan = _plan(jobs.kpi_daily_region_sales(spark, tables))
+    plan = _plan(jobs.ref_customers(spark, tables).select("customer_id", "region"))
     assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,country:string,_loaded_at:timestamp_ntz" in plan
     assert "email" not in plan.split("ReadSchema")[1].split("\n")[0]
 
@@ -69,3 +69,31 @@ def test_refresh_reads_only_needed_log_partitions(spark, scratch):
     plan = _plan(pr._state_rows(spark, paths, upto=0).where("day IN (DATE'2024-01-01')"))
     assert "PartitionFilters: [isnotnull(_batch" in plan and "(_batch#" in plan
     assert "PushedFilters: [IsNotNull(day), EqualTo(day,2024-01-01)]" in plan or "In(day" in plan
+
+
+@pytest.mark.parametrize("job, tables", [
+    ("v_hist_sales_day", ["hist_sales_lines", "sales_tx_raw"]),
+    ("kpi_daily_partner_sales_enriched", ["partner_orders_raw", "products_raw"]),
+])
+def test_hot_keys_are_split(spark, data_dir, scratch, job, tables):
+    for name in tables:
+        spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet").repartition(8).write.parquet(f"{scratch}/{name}.parquet")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.05",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = getattr(jobs, job)(spark, scratch)
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -5,7 +5,9 @@ holding the raw tables as ``<name>.parquet`` (``sales_tx_raw``,
 ``products_raw``, ``partner_orders_raw``, ``hist_sales_lines``,
 ``region_access``), and returns the lazily planned DataFrame of one warehouse
 dataset. Intermediate layers are composed lazily, so Catalyst prunes columns
-and pushes filters down to the Parquet scans of the raw tables.
+and pushes filters down to the Parquet scans of the raw tables. Only customer
+regions and catalog attributes are stored on the shared checkpoint folder
+before a join, as adaptive execution can't split a hot key otherwise.
 
 ``as_of`` bounds historical order dates (today when None). ``role`` names the
 role whose entitlements filter the role-restricted views; ``SAMPLE_ROLE`` is
@@ -18,7 +20,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_table, stored
 from tillbook.plans import analysis, curated, reporting, quality, access, partner_audit
 
 SAMPLE_ROLE = "analyst_000"
@@ -73,7 +75,17 @@ def ref_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reporting layer -----------------------------------------------------------
 
 def v_hist_sales_day(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """The daily sales fact: curated lines with the customer's region and margin."""
+    """The daily sales fact: curated lines with the customer's region and margin.
+
+    The profiles are stored first, so that a customer with very many lines can
+    be split over several tasks.
+    """
+    regions = ref_customers(spark, tables_dir).select("customer_id", "region")
+    return reporting.hist_sales_day(ref_hist_sales(spark, tables_dir, as_of), stored(regions, "customers"))
+
+
+def _sales_day(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None) -> DataFrame:
+    """The fact for reports without the customer's region: Catalyst then leaves the profiles out."""
     return reporting.hist_sales_day(ref_hist_sales(spark, tables_dir, as_of), ref_customers(spark, tables_dir))
 
 
@@ -89,22 +101,22 @@ def kpi_daily_region_sales_approx(spark: SparkSession, tables_dir: str, as_of: d
 
 def kpi_daily_product_sales(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Daily KPIs per product."""
-    return reporting.kpi_daily_product_sales(v_hist_sales_day(spark, tables_dir, as_of))
+    return reporting.kpi_daily_product_sales(_sales_day(spark, tables_dir, as_of))
 
 
 def kpi_daily_category_sales(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Daily KPIs per historical category and subcategory."""
-    return reporting.kpi_daily_category_sales(v_hist_sales_day(spark, tables_dir, as_of))
+    return reporting.kpi_daily_category_sales(_sales_day(spark, tables_dir, as_of))
 
 
 def kpi_daily_country_sales(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Daily KPIs per country of sale."""
-    return reporting.kpi_daily_country_sales(v_hist_sales_day(spark, tables_dir, as_of))
+    return reporting.kpi_daily_country_sales(_sales_day(spark, tables_dir, as_of))
 
 
 def kpi_top_products(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Every product ranked by total revenue over all days."""
-    return reporting.kpi_top_products(v_hist_sales_day(spark, tables_dir, as_of))
+    return reporting.kpi_top_products(_sales_day(spark, tables_dir, as_of))
 
 
 def kpi_daily_product_sales_enriched(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -132,7 +144,8 @@ def kpi_daily_partner_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_daily_partner_sales_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily partner KPIs per catalog category and brand."""
-    return reporting.kpi_daily_partner_sales_enriched(ref_partner_orders(spark, tables_dir), ref_products(spark, tables_dir))
+    catalog = ref_products(spark, tables_dir).select("sku", "category", "brand")
+    return reporting.kpi_daily_partner_sales_enriched(ref_partner_orders(spark, tables_dir), stored(catalog, "products"))
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

@@ -56,22 +56,17 @@ def read_raw_table(spark: SparkSession, raw_table: str) -> DataFrame:
 def _batch_manifest(spark: SparkSession, log: str, batch_id: int, names: list[str],
                     loaded_at: dt.datetime | DataFrame | None) -> DataFrame | None:
     """(file name, load time) of the files this batch loads, recorded once per batch."""
+    files = spark.createDataFrame([(n,) for n in names], "_file_name string")
     if path_exists(spark, log):
         logged = spark.read.parquet(log)
         mine = logged.where(F.col("_load_batch") == batch_id).select("_file_name", "_loaded_at")
         if not mine.isEmpty():
             return mine
-        done = logged.where(F.col("_file_name").isin(names)).select("_file_name").distinct()
-        already = {r._file_name for r in done.collect()}
-        names = [n for n in names if n not in already]
-    if not names:
+        files = files.join(logged.select("_file_name"), "_file_name", "left_anti")
+    if files.isEmpty():
         return None
-    files = spark.createDataFrame([(n,) for n in names], "_file_name string")
     if isinstance(loaded_at, DataFrame):
-        # Only this batch's files are looked up, so the broadcast side is the
-        # batch's file list, never the whole manifest.
-        known = loaded_at.select("_file_name", "_loaded_at").join(F.broadcast(files), "_file_name", "left_semi")
-        manifest = files.join(known, "_file_name", "left")
+        manifest = files.join(loaded_at.select("_file_name", "_loaded_at"), "_file_name", "left")
     else:
         when = loaded_at or dt.datetime.now().replace(microsecond=0)
         manifest = files.withColumn("_loaded_at", F.lit(when).cast("timestamp_ntz"))
@@ -92,7 +87,7 @@ def append_new_files(
     glob: str | None = None,
     loaded_at: dt.datetime | DataFrame | None = None,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 10_000,
     file_log: str | None = None,
 ) -> StreamingQuery:
     """Start the append job; returns the running streaming query.
@@ -100,7 +95,9 @@ def append_new_files(
     ``reader(paths, manifest)`` loads the given files with lineage, taking
     each file's load time from ``manifest``. ``loaded_at`` is the load time of
     new files: ``None`` for the batch's start time, a timestamp, or a frame of
-    (``_file_name``, ``_loaded_at``) naming each file's load. ``trigger`` is
+    (``_file_name``, ``_loaded_at``) naming each file's load. A batch takes at
+    most ``max_files_per_trigger`` files, as their names pass through the
+    driver; the others follow in the next batches. ``trigger`` is
     passed to ``DataStreamWriter.trigger`` (default: every minute).
     """
     root = qualified_root(spark, stage_root)
@@ -110,11 +107,10 @@ def append_new_files(
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", ANY_AGE)
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
     )
     if glob:
         listing = listing.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        listing = listing.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = listing.load(stage_root).select("path")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:

@@ -47,6 +47,18 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    This cuts the lineage, so a lost executor costs a reread and not a
+    recomputation. A join with the reread table also shuffles both sides
+    plainly, which lets adaptive execution split a hot key.
+    """
+    path = shared_scratch(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_table(spark: SparkSession, root: str, name: str, schema: str, replace: bool = False) -> str:
     """Create an empty typed table unless it exists (or replace it when asked).
 
