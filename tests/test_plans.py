@@ -66,8 +66,9 @@ def test_refresh_reads_only_needed_log_partitions(spark, scratch):
         batch = spark.createDataFrame(fx.partner_raw_rows((load,)), PAYLOAD_RAW)
         pr.refresh_batch(spark, batch, batch_id, scratch)
     paths = pr._paths(scratch)
-    plan = _plan(pr._state_rows(spark, paths, upto=0).where("day IN (DATE'2024-01-01')"))
-    assert "PartitionFilters: [isnotnull(_batch" in plan and "(_batch#" in plan
+    rows = pr._state_rows(spark, paths, pr.NONE_YET, 0).where("day IN (DATE'2024-01-01')")
+    assert {path.split("/")[-2] for path in rows.inputFiles()} == {"_batch=0"}
+    plan = _plan(rows)
     assert "PushedFilters: [IsNotNull(day), EqualTo(day,2024-01-01)]" in plan or "In(day" in plan
 
 

@@ -5,9 +5,10 @@ holding the raw tables as ``<name>.parquet`` (``sales_tx_raw``,
 ``products_raw``, ``partner_orders_raw``, ``hist_sales_lines``,
 ``region_access``), and returns the lazily planned DataFrame of one warehouse
 dataset. Intermediate layers are composed lazily, so Catalyst prunes columns
-and pushes filters down to the Parquet scans of the raw tables. Only customer
+and pushes filters down to the Parquet scans of the raw tables. Customer
 regions and catalog attributes are stored on the shared checkpoint folder
-before a join, as adaptive execution can't split a hot key otherwise.
+before a join, as adaptive execution can't split a hot key otherwise; so is
+parsed history that one report reads several times.
 
 ``as_of`` bounds historical order dates (today when None). ``role`` names the
 role whose entitlements filter the role-restricted views; ``SAMPLE_ROLE`` is
@@ -85,8 +86,8 @@ def v_hist_sales_day(spark: SparkSession, tables_dir: str, as_of: dt.date | str
 
 
 def _sales_day(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None) -> DataFrame:
-    """The fact for reports without the customer's region: Catalyst then leaves the profiles out."""
-    return reporting.hist_sales_day(ref_hist_sales(spark, tables_dir, as_of), ref_customers(spark, tables_dir))
+    """The fact for reports without the customer's region."""
+    return reporting.hist_sales_lines(ref_hist_sales(spark, tables_dir, as_of))
 
 
 def kpi_daily_region_sales(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -121,11 +122,9 @@ def kpi_top_products(spark: SparkSession, tables_dir: str, as_of: dt.date | str
 
 def kpi_daily_product_sales_enriched(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Daily product KPIs with catalog attributes, falling back to historical categories."""
-    return reporting.kpi_daily_product_sales_enriched(
-        kpi_daily_product_sales(spark, tables_dir, as_of),
-        ref_products(spark, tables_dir),
-        ref_hist_sales(spark, tables_dir, as_of),
-    )
+    history = stored(ref_hist_sales(spark, tables_dir, as_of), "history")
+    product_kpi = reporting.kpi_daily_product_sales(reporting.hist_sales_lines(history))
+    return reporting.kpi_daily_product_sales_enriched(product_kpi, ref_products(spark, tables_dir), history)
 
 
 def kpi_daily_product_sales_one_category(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -150,7 +149,7 @@ def kpi_daily_partner_sales_enriched(spark: SparkSession, tables_dir: str) -> Da
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Units, revenue and margin totals of the five historical KPI tables."""
-    fact = v_hist_sales_day(spark, tables_dir, as_of)
+    fact = stored(v_hist_sales_day(spark, tables_dir, as_of), "sales-day")
     return reporting.revenue_reconciliation({
         "kpi_daily_region_sales": reporting.kpi_daily_region_sales(fact),
         "kpi_daily_product_sales": reporting.kpi_daily_product_sales(fact),

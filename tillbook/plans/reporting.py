@@ -13,6 +13,14 @@ FACT_COLUMNS = [
 ]
 
 
+def hist_sales_lines(hist_sales: DataFrame) -> DataFrame:
+    """The daily sales fact without the customer's region, from the history alone."""
+    return hist_sales.select(
+        F.col("order_date").alias("day"), *[c for c in FACT_COLUMNS if c not in ("day", "region", "gross_margin")],
+        (F.col("revenue") - F.col("cogs")).alias("gross_margin"),
+    )
+
+
 def hist_sales_day(hist_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Daily sales fact: curated lines with the customer profile's region.
 
@@ -21,14 +29,9 @@ def hist_sales_day(hist_sales: DataFrame, customers: DataFrame) -> DataFrame:
     never repeats a line. Adaptive execution picks broadcast or sort-merge from
     the measured size of the profile table and splits skewed customer keys.
     """
-    profiles = customers.select(F.col("customer_id").alias("__cid"), F.col("region").alias("__region"))
-    joined = hist_sales.join(profiles, F.col("customer_id") == F.col("__cid"), "left")
-    return joined.select(
-        F.col("order_date").alias("day"), "order_id", "customer_id",
-        F.col("__region").alias("region"),
-        "product_id", "category", "subcategory", "country", "quantity", "revenue", "cogs",
-        (F.col("revenue") - F.col("cogs")).alias("gross_margin"),
-    )
+    profiles = customers.select(F.col("customer_id").alias("__cid"), "region")
+    joined = hist_sales_lines(hist_sales).join(profiles, F.col("customer_id") == F.col("__cid"), "left")
+    return joined.select(*FACT_COLUMNS)
 
 
 def _sales_measures(with_customers: bool, with_cogs: bool = True):

@@ -4,17 +4,25 @@ Each curated table is written once and read back before the next layer is
 planned, so the expensive parsing (JSON payloads, the Windows-1252 export)
 happens once and every KPI scans typed, column-pruned Parquet. Rerunning
 replaces the derived tables and gives the same result.
+
+``run_warehouse`` is the job to schedule: it loads the files that arrived since
+its last run, brings the incremental partner KPIs up to date and rebuilds the
+other tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillbook.plans import curated, reporting, quality
-from tillbook.sources.tables import read_table, replace_table, ensure_table
-from tillbook.schemas import REGION_ACCESS
+from tillbook.schemas import HIST_SALES_LINES, LINEAGE_FIELDS, REGION_ACCESS, SALES_TX_RAW
+from tillbook.sources.feeds import read_hist_files, read_ndjson, read_sales_csv
+from tillbook.sources.incremental import append_new_files
+from tillbook.sources.tables import ensure_table, read_table, replace_table, table_path
+from tillbook.streaming.partner_refresh import current_kpi, current_orders, start_partner_refresh
 
 CURATED = ["sales_tx", "products", "partner_orders", "hist_sales_typed", "hist_sales", "hist_sales_rejects", "customers"]
 KPIS = [
@@ -49,12 +57,13 @@ def build_warehouse(spark: SparkSession, tables_dir: str, out_root: str,
     put("hist_sales_rejects", curated.hist_sales_rejects(typed, as_of))
     customers = put("customers", curated.ref_customers(sales))
 
-    fact = reporting.hist_sales_day(hist, customers)
-    product_kpi = put("kpi_daily_product_sales", reporting.kpi_daily_product_sales(fact))
-    put("kpi_daily_region_sales", reporting.kpi_daily_region_sales(fact))
-    put("kpi_daily_category_sales", reporting.kpi_daily_category_sales(fact))
-    put("kpi_daily_country_sales", reporting.kpi_daily_country_sales(fact))
-    put("kpi_top_products", reporting.kpi_top_products(fact))
+    # Only the region report needs the customers.
+    put("kpi_daily_region_sales", reporting.kpi_daily_region_sales(reporting.hist_sales_day(hist, customers)))
+    lines = reporting.hist_sales_lines(hist)
+    product_kpi = put("kpi_daily_product_sales", reporting.kpi_daily_product_sales(lines))
+    put("kpi_daily_category_sales", reporting.kpi_daily_category_sales(lines))
+    put("kpi_daily_country_sales", reporting.kpi_daily_country_sales(lines))
+    put("kpi_top_products", reporting.kpi_top_products(lines))
     put("kpi_daily_product_sales_enriched", reporting.kpi_daily_product_sales_enriched(product_kpi, products, hist))
     put("kpi_daily_partner_sales", reporting.kpi_daily_partner_sales(partner))
     put("kpi_daily_partner_sales_enriched", reporting.kpi_daily_partner_sales_enriched(partner, products))
@@ -67,5 +76,59 @@ def register_views(spark: SparkSession, out_root: str, names: list[str] | None =
     for name in names or CURATED + KPIS:
         read_table(spark, out_root, name).createOrReplaceTempView(name)
     if names is None:
-        fact = reporting.hist_sales_day(read_table(spark, out_root, "hist_sales"), read_table(spark, out_root, "customers"))
-        fact.createOrReplaceTempView("v_hist_sales_day")
+        _sales_day(spark, out_root).createOrReplaceTempView("v_hist_sales_day")
+
+
+def _sales_day(spark: SparkSession, out_root: str) -> DataFrame:
+    return reporting.hist_sales_day(read_table(spark, out_root, "hist_sales"), read_table(spark, out_root, "customers"))
+
+
+_PARSED = T.StructType([T.StructField("payload", T.VariantType()), *LINEAGE_FIELDS])
+#: Reader of each raw table's files, and the table's columns.
+FEEDS = {
+    "sales_tx_raw": (read_sales_csv, SALES_TX_RAW),
+    "products_raw": (read_ndjson, _PARSED),
+    "partner_orders_raw": (read_ndjson, _PARSED),
+    "hist_sales_lines": (read_hist_files, HIST_SALES_LINES),
+}
+
+
+def run_warehouse(spark: SparkSession, stages: dict[str, str], root: str, as_of: dt.date | str | None = None,
+                  loaded_at: dict[str, DataFrame] | None = None) -> None:
+    """Load new files of all feeds and bring every table under ``root`` up to date.
+
+    ``stages`` names the folder where each raw table's files arrive, and
+    ``loaded_at`` the load times of its files where they are not the time of
+    this run. Raw tables lie in ``root``/raw, derived ones in ``root``/tables
+    and the partner refresh in ``root``/partner_refresh. After a stop, the next
+    run continues where this one was; without new files it changes nothing. A
+    feed that has delivered nothing yet is an empty table.
+    """
+    raw, once = f"{root.rstrip('/')}/raw", {"availableNow": True}
+    for name, (reader, columns) in FEEDS.items():
+        spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{table_path(raw, name)}/_load_batch=-1")
+        load = append_new_files(spark, stages[name], table_path(raw, name), f"{root}/checkpoints/{name}",
+                                partial(reader, spark, stages[name]), loaded_at=(loaded_at or {}).get(name), trigger=once)
+        load.awaitTermination()
+    partner_orders = table_path(raw, "partner_orders_raw")
+    start_partner_refresh(spark, partner_orders, f"{root}/partner_refresh", f"{root}/checkpoints/partner_refresh", once).awaitTermination()
+    build_warehouse(spark, raw, f"{root}/tables", as_of)
+
+
+def warehouse_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and revenue of every table that ``run_warehouse`` keeps: layer, table_name, row_count, revenue."""
+    raw, tables, refresh = f"{root}/raw", f"{root}/tables", f"{root}/partner_refresh"
+    layers = {
+        "raw": {name: read_table(spark, raw, name) for name in ("sales_tx_raw", "products_raw", "partner_orders_raw")}
+        | {"hist_sales_raw": read_table(spark, tables, "hist_sales_typed")},
+        "ref": {"country_region_map": read_table(spark, tables, "country_region_map"), "partner_orders_current": current_orders(spark, refresh)}
+        | {f"ref_{name}": read_table(spark, tables, name) for name in ("sales_tx", "products", "partner_orders", "hist_sales", "customers")},
+        "final": {name: read_table(spark, tables, name) for name in KPIS}
+        | {"v_hist_sales_day": _sales_day(spark, tables), "kpi_daily_partner_sales_inc": current_kpi(spark, refresh)},
+    }
+    totals = [
+        df.agg(F.count(F.lit(1)).alias("row_count"), (F.sum("revenue") if "revenue" in df.columns else F.lit(None)).cast("decimal(38,2)").alias("revenue"))
+        .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "revenue")
+        for layer, named in layers.items() for name, df in named.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
