@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +62,13 @@ def token_ids(data: np.ndarray, offsets: np.ndarray, encoder, cache: dict) -> tu
     for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True):
         stretch = raw[a:b]
         if (ids := cache.get(stretch)) is None:
-            ids = encoder.encode(stretch.decode(), allowed_special="all")
+            # Plain bytes take a quarter of the memory of a list of numbers.
+            ids = array("I", encoder.encode(stretch.decode(), allowed_special="all")).tobytes()
             if len(stretch) <= 64 and len(cache) < 1_000_000:
                 cache[stretch] = ids
         known.append(ids)
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    flat = np.fromiter(chain.from_iterable(known), np.uint32, int(sizes.sum()))
+    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    flat = np.frombuffer(b"".join(known), np.uint32)
     begins, taken = (np.cumsum(sizes) - sizes)[which], sizes[which]
     at = np.arange(taken.sum()) + np.repeat(begins - (np.cumsum(taken) - taken), taken)
     row = np.searchsorted(offsets, starts, "right") - 1
