@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.storage import stored
+from tillbook.sources.tables import stored
+
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.storage import stored
+from tillbook.sources.tables import stored
+
 
 #: A word ends at ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"

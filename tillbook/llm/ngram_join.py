@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
-from tillbook.llm.storage import stored
 from tillbook.llm.text_arrays import mix, span_hashes, text_chunks, word_bounds
+from tillbook.sources.tables import stored
 
 #: An n-gram is known by its fragment and this many bits of its hash; the bits above 48 choose the fragment.
 GRAM_BITS = 40

@@ -8,10 +8,8 @@ pieces keep finding one that they fill. Longer pieces go first.
 
 from __future__ import annotations
 
-import json
 import re
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,86 +18,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.text_arrays import EXACT, SPACES, span_hashes, text_chunks
+from tillbook.llm.tokens import token_encoder
 
-#: How byte-level BPE vocabularies of this family split a text before merging.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def byte_level_encoder(tokenizer_json: str):
-    """An encoder with the ids of a byte-level BPE tokenizer, given the text of its tokenizer.json."""
-    import tiktoken
-
-    spec = json.loads(tokenizer_json)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    # Printable bytes stand for themselves; the others are written as characters from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*printable}))}
-    ranks = {bytes(letters[c] for c in token): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
-def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Starts of stretches that can be tokenised apart: each row, and each single blank between two words.
-
-    Next to characters that might be white space beyond ASCII no cut is made.
-    """
-    padded = np.concatenate([np.full(2, 32, np.uint8), data, np.full(1, 32, np.uint8)])
-    two, one, here, after = padded[:-3], padded[1:-2], padded[2:-1], padded[3:]
-    before_ok = ((one < 0x80) & ~SPACES[one]) | ((one >= 0x80) & (two >= 0xC3) & (two < 0xE0))
-    after_ok = ~SPACES[after] & ~np.isin(after, np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8))
-    cut = (here == 0x20) & before_ok & after_ok
-    cut[offsets[:-1][np.diff(offsets) > 0]] = True
-    return np.flatnonzero(cut)
-
-
-def token_ids(data: np.ndarray, offsets: np.ndarray, encoder, cache: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all rows one after another, and each row's number of ids. Repeated stretches are encoded once."""
-    starts = safe_cuts(data, offsets)
-    stops = np.append(starts[1:], len(data))
-    _, first, which = np.unique(span_hashes(data, starts, stops, EXACT), return_index=True, return_inverse=True)
-    raw, known = data.tobytes(), []
-    for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True):
-        stretch = raw[a:b]
-        if (ids := cache.get(stretch)) is None:
-            # Plain bytes take a quarter of the memory of a list of numbers.
-            ids = array("I", encoder.encode(stretch.decode(), allowed_special="all")).tobytes()
-            if len(stretch) <= 64 and len(cache) < 1_000_000:
-                cache[stretch] = ids
-        known.append(ids)
-    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-    flat = np.frombuffer(b"".join(known), np.uint32)
-    begins, taken = (np.cumsum(sizes) - sizes)[which], sizes[which]
-    at = np.arange(taken.sum()) + np.repeat(begins - (np.cumsum(taken) - taken), taken)
-    row = np.searchsorted(offsets, starts, "right") - 1
-    return flat[at], np.bincount(row, taken, len(offsets) - 1).astype(np.int64)
+#: Bytes of token ids gathered before they leave a task.
+BATCH_BYTES = 4 << 20
 
 
 def _pieces(tokenizer_json: str, capacity: int, end_id: int, keep_ids: bool):
     """Tokenise texts, close each with ``end_id`` and cut the longer ones."""
 
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, cache = byte_level_encoder(tokenizer_json), {}
+        encode, rows, size = token_encoder(tokenizer_json), [], 0
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1)):
-                ids, counts = token_ids(data, offsets, encoder, cache)
-                docs, rows, begin = batch.column(0).slice(first, len(counts)).to_pylist(), defaultdict(list), 0
-                for doc, count in zip(docs, counts.tolist(), strict=True):
-                    own = np.append(ids[begin : begin + count], np.uint32(end_id)).astype("<u4")
-                    begin += count
-                    start, length = 0, (len(own) - 1) % capacity + 1
-                    for piece in range(-(-len(own) // capacity)):
-                        part = own[start : start + length].tobytes()
-                        for name, value in (("doc_id", doc), ("piece", piece), ("start", start), ("length", length), ("ids_crc32", zlib.crc32(part))):
-                            rows[name].append(value)
-                        rows["ids"].append(part if keep_ids else None)
-                        start, length = start + length, capacity
-                yield pa.record_batch(
-                    [pa.array(rows["doc_id"], pa.int64()), pa.array(rows["piece"], pa.int32())]
-                    + [pa.array(rows[c], pa.int64()) for c in ("start", "length", "ids_crc32")]
-                    + [pa.array(rows["ids"], pa.binary())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
-                )
+            for doc, text in zip(batch.column(0), batch.column(1), strict=True):
+                ids = np.append(encode(text.as_py()), np.uint32(end_id)).astype("<u4")
+                start, length = 0, (len(ids) - 1) % capacity + 1
+                for piece in range(-(-len(ids) // capacity)):
+                    part = ids[start : start + length].tobytes()
+                    rows.append((doc.as_py(), piece, start, length, zlib.crc32(part), part if keep_ids else None))
+                    start, length = start + length, capacity
+                size += ids.nbytes
+                if size > BATCH_BYTES:
+                    yield packed(rows)
+                    rows, size = [], 0
+        if rows:
+            yield packed(rows)
 
     return run
 

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.storage import stored
+from tillbook.sources.tables import stored
+
 
 WINDOW = 8
 #: Percentages that the learned rules look at.

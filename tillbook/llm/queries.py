@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.clustering import cluster_vectors
 from tillbook.llm.language import identify_languages
+from tillbook.llm.manifest import FIELDS, prove_documents, row_digest
 from tillbook.llm.mixing import mixture_plan
 from tillbook.llm.ngram_join import near_duplicates
 from tillbook.llm.packing import pack_texts
 from tillbook.llm.quality import judge_quality
 from tillbook.llm.secret_scan import find_secrets
 from tillbook.llm.sharding import assign_shards
+from tillbook.llm.token_files import read_documents, write_token_files
+from tillbook.llm.tokens import default_tokenizer
 from tillbook.llm.toxicity import score_toxicity
 from tillbook.llm.url_filter import filter_urls
 from tillbook.llm.vector_dedup import near_duplicate_vectors
-from tillbook.sources.tables import table_path
+from tillbook.sources.tables import shared_scratch, table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,12 +31,6 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def default_tokenizer() -> str:
-    """The tokenizer file's text, from the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
-
-
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word n-gram sets are at least 75% alike."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
@@ -108,3 +104,21 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(bad).alias("bad"))
     shown = F.regexp_extract("url", r"://[^/?#]*/[^?#]*?([0-9]+)[^0-9/?#]*/?(?:[?#]|$)", 1)
     return filter_urls(pages.withColumn("doc_id", shown.try_cast("long")).join(known, "doc_id", "left"), SITE_RULES)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster among 16, after three rounds of moving the centroids."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from compressed token files."""
+    path = shared_scratch(spark, "token-files")
+    write_token_files(_table(spark, tables_dir, "documents"), path, default_tokenizer())
+    return read_documents(spark, path)
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, where one in seven arrives with a changed length."""
+    changed = [F.try_add("n_chars", F.lit(1)) if c == "n_chars" else F.col(c) for c in FIELDS]
+    return prove_documents(_table(spark, tables_dir, "documents"), F.when(_fold(7) == 0, row_digest(changed)))

@@ -8,6 +8,7 @@ of a Python step per word. All of them work on UTF-8 bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +24,30 @@ FOLDED = _SALT[_LOWER]
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Bytes of text that are worked on at once, unless a single text is longer.
+CHUNK_BYTES = 4 << 20
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    steps = np.full(n + 1, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+@cache
+def _usual_power_tables() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, CHUNK_BYTES + 1), _powers(_BASE_INVERSE, CHUNK_BYTES + 1)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n of the hash base and of its inverse modulo 2**64, kept per process."""
-    if len(_powers["up"]) <= n:
-        for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-            steps = np.full(n + 1, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps)
-    return _powers["up"], _powers["down"]
+    """At least the powers 0..n of the hash base and of its inverse modulo 2**64.
+
+    Tables for texts of more than the usual chunk are not kept.
+    """
+    return _usual_power_tables() if n <= CHUNK_BYTES + 1 else (_powers(_BASE, n), _powers(_BASE_INVERSE, n))
 
 
-def text_chunks(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows: (first row, bytes, row offsets).
 
     A run holds at most ``max_bytes`` unless a single text is longer. NULL

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
-from tillbook.llm.storage import stored
+from tillbook.sources.tables import stored
 
 #: Subspaces and codewords in each.
 SUBSPACES, CODES = 8, 64
