@@ -102,7 +102,8 @@ def drawn_blocks(docs: DataFrame, weights: tuple[int, ...], share: float, repeat
         .withColumn("block", F.when(F.col("index") < F.col("full"), _permuted(F.col("index"), F.col("turn"), F.greatest("full", F.lit(1)), F.col("number"))).otherwise(F.col("full")))
         .select("number", "block", F.pmod(F.xxhash64("number", "slot"), "shards").alias("shard"), "turn", "room")
     )
-    drawn = parts.join(slots, ["number", "block"]).withColumn("words", F.least("words", F.col("room") - F.col("at"))).where("words > 0")
+    # Slots multiply out of a small table, which Spark would take for small; a merge join shuffles both sides.
+    drawn = parts.join(slots.hint("merge"), ["number", "block"]).withColumn("words", F.least("words", F.col("room") - F.col("at"))).where("words > 0")
     return placed.drop("bucket", "start", "offset", "number"), drawn.select("row", "first", "words", "shard", "turn")
 
 
@@ -115,8 +116,8 @@ def mixture_plan(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: f
     """How many words of each text a mix takes, repeats counted.
 
     ``docs`` has doc_id, text and source. Returns per row: doc_id, size (its
-    words), source_size, target (words wanted of its source) and taken. A
-    source gives its target, rounded to whole words, and no text gives more than
+    words), source_size, target (words wanted of its source), taken and
+    shards (the output shards that get some of it, in ascending order). A source gives its target, rounded to whole words, and no text gives more than
     ``repeats`` times its words. Reruns over the same rows agree.
 
     NULL and empty texts have size 0 and give nothing. NULL is a source of its
@@ -124,27 +125,35 @@ def mixture_plan(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: f
     gives an empty one.
     """
     rows, drawn = drawn_blocks(stored(_sized(docs.select("doc_id", "text", "source")).drop("text"), "sizes"), weights, share, repeats, block_words)
-    taken = drawn.groupBy("row").agg(F.sum("words").alias("taken"))
-    return rows.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    taken = drawn.groupBy("row").agg(F.sum("words").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
+    return rows.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards"))
 
 
-def mixed_texts(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2, block_words: int = 512) -> DataFrame:
+def mixed_texts(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2, block_words: int = 512, shard_column: str | None = None) -> DataFrame:
     """The mix itself: rows with the columns of ``docs`` that hold the words taken.
 
     A text that a turn takes whole stays as it is; otherwise each block's part
     of it becomes a row, with its own white space. ``n_chars``, if there, is
     set to the new length. Texts without words have nothing to mix and go.
+    ``shard_column`` names a column to add: the output shard that the row's
+    first block drew. ``docs`` may have columns of any other names.
     """
-    named = stored(_sized(docs), "texts")
+    own = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("own")
+    named = stored(_sized(docs.select("doc_id", "text", "source", own)), "texts")
     _, drawn = drawn_blocks(named.select("row", "doc_id", "source", "size", "key"), weights, share, repeats, block_words)
-    turns = drawn.groupBy("row", "turn").agg(F.sum("words").alias("words"), F.collect_list(F.struct("first", F.col("words").alias("n"))).alias("parts"))
+    turns = drawn.groupBy("row", "turn").agg(F.sum("words").alias("words"), F.array_sort(F.collect_list(F.struct("first", F.col("words").alias("n"), "shard"))).alias("parts"))
     taken = turns.groupBy("row").agg(F.collect_list(F.struct("words", "parts")).alias("turns"))
     words = F.regexp_extract_all("text", F.lit(rf"({WORD}[\x20\x09-\x0D]*)"))
-    whole = F.transform(F.filter("turns", lambda t: t["words"] == F.col("size")), lambda t: F.col("text"))
-    cut = lambda t: F.transform(F.array_sort(t["parts"]), lambda p: F.array_join(F.slice("words", (p["first"] + 1).cast("int"), p["n"].cast("int")), ""))
+    piece = lambda text, shard: F.struct(text.alias("text"), shard.alias("shard"))
+    whole = F.transform(F.filter("turns", lambda t: t["words"] == F.col("size")), lambda t: piece(F.col("text"), t["parts"][0]["shard"]))
+    cut = lambda t: F.transform(t["parts"], lambda p: piece(F.array_join(F.slice("words", (p["first"] + 1).cast("int"), p["n"].cast("int")), ""), p["shard"]))
     some = F.flatten(F.transform(F.filter("turns", lambda t: t["words"] < F.col("size")), cut))
     partly = F.exists("turns", lambda t: t["words"] < F.col("size"))
-    out = named.join(taken, "row").withColumn("words", F.when(partly, words)).withColumn("text", F.explode(F.concat(whole, F.coalesce(F.when(partly, some), F.array().cast("array<string>")))))
+    none = F.array().cast("array<struct<text: string, shard: bigint>>")
+    out = named.join(taken, "row").withColumn("words", F.when(partly, words)).withColumn("taken", F.explode(F.concat(whole, F.coalesce(F.when(partly, some), none))))
+    text = F.col("taken")["text"]
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.length(text).cast(dict(docs.dtypes)["n_chars"])
+    shard = [] if shard_column is None else [F.col("taken")["shard"].alias(shard_column)]
+    return out.select(*[changed.get(c, F.col("own")[c]).alias(c) for c in docs.columns], *shard)

@@ -40,7 +40,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; one fold of the labels is held out from learning."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.join(labels.where(_fold(3) != 1), "doc_id"))
+    scored = score_toxicity(docs, labels.where(_fold(3) != 1))
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.text_arrays import mix, span_hashes, text_chunks, word_bounds
@@ -78,16 +78,23 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(used), pa.array(weights[used])], ["feature", "weight"])
 
 
-def learn_toxicity(labelled: DataFrame, sample_texts: int = 12_000) -> tuple[np.ndarray, np.ndarray]:
-    """Non-zero weights (features, values) learned from ``labelled`` (doc_id, text, toxic).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = 12_000, sample_bytes: int = 64 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Non-zero weights (features, values) learned from the texts of ``docs`` that ``labels`` (doc_id, toxic) covers.
 
-    Training uses a bounded sample: the ``sample_texts`` labelled texts that
-    come first in a pseudorandom order.
+    Training uses a bounded sample: the labelled texts that come first in a
+    pseudorandom order, at most ``sample_texts`` of them and ``sample_bytes`` in
+    all. Texts longer than a 64th of that are not learned from. The sample is
+    chosen by id before any text is fetched.
     """
-    usable = labelled.where("toxic IS NOT NULL AND doc_id IS NOT NULL").withColumn("turn", F.xxhash64("doc_id"))
-    picked = usable.select("doc_id", "turn").distinct().orderBy("turn", "doc_id").limit(sample_texts).select("doc_id")
-    sample = usable.join(F.broadcast(picked), "doc_id").select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
-    found = sample.repartition(1).mapInArrow(_train, "feature bigint, weight double").toPandas()
+    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    turn = F.xxhash64("doc_id")
+    picked = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(turn, "doc_id").limit(sample_texts)
+    length = F.coalesce(F.octet_length("text"), F.lit(0))
+    texts = docs.select("doc_id", "text").where(length <= sample_bytes // 64).join(F.broadcast(picked), "doc_id")
+    # One task learns; the texts reach it in their order until the bytes are used up.
+    used = F.sum(length).over(Window.orderBy(turn, "doc_id", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0))
+    sample = texts.withColumn("used", used).where(F.col("used") <= sample_bytes).select("doc_id", "toxic", "text")
+    found = sample.mapInArrow(_train, "feature bigint, weight double").toPandas()
     return found["feature"].to_numpy(np.int64), found["weight"].to_numpy(np.float64)
 
 
@@ -109,12 +116,12 @@ def _score(features: np.ndarray, values: np.ndarray):
     return run
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text): doc_id and score, the probability of being toxic.
 
-    The model is learned from ``labelled`` (doc_id, text, toxic 0/1).
+    The model is learned from those that ``labels`` (doc_id, toxic 0/1) covers.
     NULL and empty texts get the score of a text without any feature. Without
     labels every score is 0.5. Repeated rows each get their score.
     """
-    features, values = learn_toxicity(labelled)
+    features, values = learn_toxicity(docs, labels)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_score(features, values), "doc_id bigint, score double")
