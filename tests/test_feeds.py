@@ -103,3 +103,13 @@ def test_stage_listing(spark, scratch):
     _write(f"{scratch}/landing/b/c/y.json", "{}\n")
     got = sorted((r.file_name, r.size) for r in list_stage(spark, scratch).collect())
     assert got == [("landing/a/x.csv", 3), ("landing/b/c/y.json", 3)]
+
+
+def test_history_export_keeps_blank_lines(spark, scratch):
+    # A made-up export with an empty line, blanks, bytes that only Windows-1252 knows, and both line ends.
+    lines = [b'"order_id,city"', b"", b'"1,K\xf6ln \x80"', b"  ", b'"2,\x8cuvre"\r', b'"\xc3"', b"\r", b"last"]
+    path = f"{scratch}/h.csv"
+    with open(path, "wb") as fh:
+        fh.write(b"\n".join(lines))
+    got = sorted((r.line_no, bytes(r.line)) for r in read_hist_lines(spark, scratch, [path]).collect())
+    assert got == [(k, line.removesuffix(b"\r")) for k, line in enumerate(lines, 1)]
