@@ -37,6 +37,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def last_partition(spark: SparkSession, path: str, column: str, known: int) -> int:
+    """Newest partition of a table whose partitions are numbered without gaps, ``known`` if none follows it.
+
+    A few lookups find it; nothing is listed.
+    """
+    exists = lambda number: path_exists(spark, f"{path}/{column}={number}")
+    step = 1
+    while exists(known + step):
+        step *= 2
+    low, high = known + step // 2, known + step
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if exists(middle) else (low, middle)
+    return low
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_column: str, batch_id: int) -> None:
     """Write ``df`` as partition ``batch_column=batch_id`` of ``path``, replacing only it."""
     (

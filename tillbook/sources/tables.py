@@ -19,16 +19,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Rebuild a derived table from a query; rerunning gives the same table."""
-    path = table_path(root, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
 def shared_scratch(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 

@@ -2,12 +2,12 @@
 
 Each curated table is written once and read back before the next layer is
 planned, so the expensive parsing (JSON payloads, the Windows-1252 export)
-happens once and every KPI scans typed, column-pruned Parquet. Rerunning
-replaces the derived tables and gives the same result.
+happens once and every KPI scans typed, column-pruned Parquet. All tables of a
+run are published together, as a new version that readers switch to at once.
 
 ``run_warehouse`` is the job to schedule: it loads the files that arrived since
-its last run, brings the incremental partner KPIs up to date and rebuilds the
-other tables.
+its last run, brings the incremental partner KPIs up to date, rebuilds the
+other tables and points the SQL views to them.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from tillbook.plans import curated, reporting, quality
 from tillbook.schemas import HIST_SALES_LINES, LINEAGE_FIELDS, REGION_ACCESS, SALES_TX_RAW
 from tillbook.sources.feeds import read_hist_files, read_ndjson, read_sales_csv
 from tillbook.sources.incremental import append_new_files
-from tillbook.sources.tables import ensure_table, read_table, replace_table, table_path
-from tillbook.streaming.partner_refresh import current_kpi, current_orders, start_partner_refresh
+from tillbook.sources.tables import ensure_table, read_table, table_path
+from tillbook.sources.versions import latest_version, publish, published_folders, stage_table
+from tillbook.streaming.partner_refresh import compact_refresh_logs, current_kpi, current_orders, start_partner_refresh
 
 CURATED = ["sales_tx", "products", "partner_orders", "hist_sales_typed", "hist_sales", "hist_sales_rejects", "customers"]
 KPIS = [
@@ -32,27 +33,29 @@ KPIS = [
 ]
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, out_root: str,
-                    as_of: dt.date | str | None = None) -> dict[str, str]:
-    """Write the curated and KPI tables under ``out_root``; returns name -> path."""
-    paths: dict[str, str] = {}
+def build_warehouse(spark: SparkSession, tables_dir: str, out_root: str, as_of: dt.date | str | None = None) -> int:
+    """Build the curated and KPI tables from the raw ones in ``tables_dir``; see ``build_tables``."""
+    return build_tables(spark, {name: read_table(spark, tables_dir, name) for name in FEEDS}, out_root, as_of)
+
 
-    def raw(name: str) -> DataFrame:
-        return read_table(spark, tables_dir, name)
+def build_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str, as_of: dt.date | str | None = None) -> int:
+    """Write the curated and KPI tables under ``out_root`` and publish them together.
 
-    def stored(name: str) -> DataFrame:
-        return read_table(spark, out_root, name)
+    ``raw`` holds the four raw tables by name. Returns the number of the new
+    version. Until it is complete, readers see the one before.
+    """
+    paths: dict[str, str] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        paths[name] = replace_table(df, out_root, name)
-        return stored(name)
+        paths[name] = stage_table(df, out_root, name)
+        return spark.read.parquet(paths[name])
 
     regions = put("country_region_map", curated.country_region_map(spark))
-    paths["region_access"] = ensure_table(spark, out_root, "region_access", REGION_ACCESS.simpleString())
-    sales = put("sales_tx", curated.ref_sales_tx(raw("sales_tx_raw"), F.broadcast(regions)))
-    products = put("products", curated.ref_products(raw("products_raw")))
-    partner = put("partner_orders", curated.ref_partner_orders(raw("partner_orders_raw")))
-    typed = put("hist_sales_typed", curated.hist_sales_typed(raw("hist_sales_lines")))
+    ensure_table(spark, out_root, "region_access", REGION_ACCESS.simpleString())
+    sales = put("sales_tx", curated.ref_sales_tx(raw["sales_tx_raw"], F.broadcast(regions)))
+    products = put("products", curated.ref_products(raw["products_raw"]))
+    partner = put("partner_orders", curated.ref_partner_orders(raw["partner_orders_raw"]))
+    typed = put("hist_sales_typed", curated.hist_sales_typed(raw["hist_sales_lines"]))
     hist = put("hist_sales", curated.ref_hist_sales(typed, as_of))
     put("hist_sales_rejects", curated.hist_sales_rejects(typed, as_of))
     customers = put("customers", curated.ref_customers(sales))
@@ -68,19 +71,34 @@ def build_warehouse(spark: SparkSession, tables_dir: str, out_root: str,
     put("kpi_daily_partner_sales", reporting.kpi_daily_partner_sales(partner))
     put("kpi_daily_partner_sales_enriched", reporting.kpi_daily_partner_sales_enriched(partner, products))
     put("dq_negative_revenue", quality.negative_revenue(product_kpi))
-    return paths
+    return publish(spark, out_root, paths)
 
 
-def register_views(spark: SparkSession, out_root: str, names: list[str] | None = None) -> None:
-    """Expose stored warehouse tables to SQL users as temporary views of the same names."""
+def register_views(spark: SparkSession, out_root: str, names: list[str] | None = None, version: int | None = None) -> None:
+    """Expose published warehouse tables to SQL users as temporary views of the same names.
+
+    All views show one version, by default the newest; call it again to move on.
+    """
+    folders = published_folders(spark, out_root, version)
     for name in names or CURATED + KPIS:
-        read_table(spark, out_root, name).createOrReplaceTempView(name)
+        spark.read.parquet(folders[name]).createOrReplaceTempView(name)
     if names is None:
-        _sales_day(spark, out_root).createOrReplaceTempView("v_hist_sales_day")
+        _sales_day(spark, folders).createOrReplaceTempView("v_hist_sales_day")
+
+
+def _sales_day(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    return reporting.hist_sales_day(spark.read.parquet(folders["hist_sales"]), spark.read.parquet(folders["customers"]))
 
 
-def _sales_day(spark: SparkSession, out_root: str) -> DataFrame:
-    return reporting.hist_sales_day(read_table(spark, out_root, "hist_sales"), read_table(spark, out_root, "customers"))
+def version_totals(spark: SparkSession, out_root: str, names: list[str] = KPIS) -> DataFrame:
+    """Rows, units and revenue of the named tables in every published version."""
+    folders = {v: published_folders(spark, out_root, v) for v in range(1, latest_version(spark, out_root) + 1)}
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(paths[name])
+        .agg(F.count(F.lit(1)).alias("row_count"), F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+        .select(F.lit(version).cast("bigint").alias("version"), F.lit(name).alias("table_name"), "row_count", "units", "revenue")
+        for version, paths in folders.items() for name in names
+    ])
 
 
 _PARSED = T.StructType([T.StructField("payload", T.VariantType()), *LINEAGE_FIELDS])
@@ -112,19 +130,23 @@ def run_warehouse(spark: SparkSession, stages: dict[str, str], root: str, as_of:
         load.awaitTermination()
     partner_orders = table_path(raw, "partner_orders_raw")
     start_partner_refresh(spark, partner_orders, f"{root}/partner_refresh", f"{root}/checkpoints/partner_refresh", once).awaitTermination()
+    # Later runs then open one snapshot and their own batches, however old the job is.
+    compact_refresh_logs(spark, f"{root}/partner_refresh")
     build_warehouse(spark, raw, f"{root}/tables", as_of)
+    register_views(spark, f"{root}/tables")
 
 
 def warehouse_totals(spark: SparkSession, root: str) -> DataFrame:
     """Rows and revenue of every table that ``run_warehouse`` keeps: layer, table_name, row_count, revenue."""
-    raw, tables, refresh = f"{root}/raw", f"{root}/tables", f"{root}/partner_refresh"
+    raw, refresh, folders = f"{root}/raw", f"{root}/partner_refresh", published_folders(spark, f"{root}/tables")
+    table = lambda name: spark.read.parquet(folders[name])
     layers = {
         "raw": {name: read_table(spark, raw, name) for name in ("sales_tx_raw", "products_raw", "partner_orders_raw")}
-        | {"hist_sales_raw": read_table(spark, tables, "hist_sales_typed")},
-        "ref": {"country_region_map": read_table(spark, tables, "country_region_map"), "partner_orders_current": current_orders(spark, refresh)}
-        | {f"ref_{name}": read_table(spark, tables, name) for name in ("sales_tx", "products", "partner_orders", "hist_sales", "customers")},
-        "final": {name: read_table(spark, tables, name) for name in KPIS}
-        | {"v_hist_sales_day": _sales_day(spark, tables), "kpi_daily_partner_sales_inc": current_kpi(spark, refresh)},
+        | {"hist_sales_raw": table("hist_sales_typed")},
+        "ref": {"country_region_map": table("country_region_map"), "partner_orders_current": current_orders(spark, refresh)}
+        | {f"ref_{name}": table(name) for name in ("sales_tx", "products", "partner_orders", "hist_sales", "customers")},
+        "final": {name: table(name) for name in KPIS}
+        | {"v_hist_sales_day": _sales_day(spark, folders), "kpi_daily_partner_sales_inc": current_kpi(spark, refresh)},
     }
     totals = [
         df.agg(F.count(F.lit(1)).alias("row_count"), (F.sum("revenue") if "revenue" in df.columns else F.lit(None)).cast("decimal(38,2)").alias("revenue"))
