@@ -1,7 +1,6 @@
 """History KPIs kept by touched days, against KPIs computed from everything at once."""
 
 import datetime as dt
-import glob
 import random
 from decimal import Decimal
 
@@ -55,25 +54,23 @@ def _rebuilt(spark, deliveries):
 
 def test_every_delivery_equals_a_full_rebuild(spark, scratch, monkeypatch):
     deliveries, region, before = _deliveries(spark), "kpi_daily_region_sales", {}
-    files = lambda: {p: set(glob.glob(f"{p}/*.parquet")) for p in glob.glob(f"{scratch}/{region}/day=*")}
     for number, (hist, sales) in enumerate(deliveries):
-        seen = files()
         if number == 1:
-            # A stop in the middle of the KPI writes; the delivery is run again.
-            write, calls = history_refresh._write_days, []
+            # A stop in the middle of the KPI writes; readers keep the last complete delivery, and this one is run again.
+            write = history_refresh.write_batch_partition
 
             def stopping(df, path, *more):
-                calls.append(path)
-                if len(calls) == 3:
+                if path.endswith("category_sales"):
                     raise RuntimeError("stopped")
                 write(df, path, *more)
 
-            monkeypatch.setattr(history_refresh, "_write_days", stopping)
+            monkeypatch.setattr(history_refresh, "write_batch_partition", stopping)
             with pytest.raises(RuntimeError):
-                refresh_history_kpis(spark, scratch, number, hist, sales)
-            monkeypatch.setattr(history_refresh, "_write_days", write)
-        refresh_history_kpis(spark, scratch, number, hist, sales)
-        refresh_history_kpis(spark, scratch, number, hist, sales)
+                refresh_history_kpis(spark, scratch, number, hist, sales, whole_every=2)
+            monkeypatch.setattr(history_refresh, "write_batch_partition", write)
+            assert {r[:2]: r for r in spark_rows(read_kpi(spark, scratch, region))} == before
+        for _ in range(2):
+            refresh_history_kpis(spark, scratch, number, hist, sales, whole_every=2)
         rebuilt = _rebuilt(spark, deliveries[: number + 1])
         assert {name: spark_rows(read_kpi(spark, scratch, name)) for name in KPIS} == rebuilt
 
@@ -86,6 +83,6 @@ def test_every_delivery_equals_a_full_rebuild(spark, scratch, monkeypatch):
         found = changed_days(spark, scratch).where(F.col("delivery") == number).collect()
         assert {r.day.isoformat(): r.changed_rows for r in found} == changed
         before = now
-        if number == 3:
-            rewritten = {p.rpartition("=")[2] for p, names in files().items() if names != seen.get(p)}
-            assert rewritten == {"2024-01-04"}
+    # The last delivery is of one day, and writes only that one.
+    written = spark.read.parquet(f"{scratch}/{region}/_delivery=3").select("day").distinct().collect()
+    assert [r.day for r in written] == [dt.date(2024, 1, 4)]

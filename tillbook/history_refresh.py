@@ -1,17 +1,18 @@
-"""Daily history KPIs that a delivery brings up to date by rewriting only its days.
+"""Daily history KPIs that a delivery brings up to date by computing only its days.
 
 A delivery holds new history lines, new sales transactions or both. New lines
 touch their own days. A transaction can give a customer another region, and that
-touches all earlier days on which the customer bought. The KPI tables are
-partitioned by day; touched days are computed anew from the stored lines of just
-these days, and all other partitions stay as they are.
-
-What a delivery adds is kept in partitions of its own: ``lines`` (by day),
-``orders`` (the order versions that won) and ``regions`` (per customer and
-region, how many orders came or went). A customer's region follows from sums
-over ``regions``, so no earlier transaction is read again. Every step reads only
-earlier deliveries, so one that stopped anywhere is simply run again; ``done``
-names the deliveries that are complete.
+touches all earlier days on which the customer bought. The KPI rows of touched
+days are computed anew from the stored lines of just these days.
+
+Everything a delivery writes goes to partitions of its own: ``lines`` (sorted by
+day, so that a scan skips other days), ``orders`` (the order versions that won),
+``regions`` (per customer and region, how many orders came or went) and the KPI
+rows of the touched days. A customer's region follows from sums over
+``regions``, so no earlier transaction is read again. A record in ``done``, with
+the touched days, publishes all of it at once: readers take a day from the
+newest complete delivery that touched it. A delivery reads only complete ones
+before it, so one that stopped anywhere is simply run again.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ KPIS = {
 }
 DELIVERY = "_delivery"
 VERSION = ["_loaded_at", "_file_row", "_file_name"]
+_DONE = "days array<date>, own array<date>, whole boolean"
 
 
 def _earlier(spark: SparkSession, path: str, delivery: int, like: DataFrame) -> DataFrame:
@@ -46,12 +48,6 @@ def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
 
 
-def _write_days(df: DataFrame, path: str, *more: str) -> None:
-    """Write ``df`` by day, replacing only the partitions it has rows for; large days spread over tasks."""
-    writer = df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("day", *more).parquet(path)
-
-
 def _region(counts: str = "n") -> Column:
     """Smallest region with at least one current order, from summed order counts."""
     return F.min(F.when(F.col(counts) > 0, F.col("region")))
@@ -94,53 +90,68 @@ def _changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return single.select("day", "region").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("changed_rows"))
 
 
-def read_kpi(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A KPI table as the last delivery left it."""
-    stored_kpi = spark.read.parquet(f"{root}/{name}")
-    return stored_kpi.select("day", *[c for c in stored_kpi.columns if c != "day"])
+def _done(spark: SparkSession, root: str, before: int | None) -> DataFrame:
+    records = spark.read.schema(f"{_DONE}, {DELIVERY} bigint").parquet(f"{root}/done")
+    return records if before is None else records.where(F.col(DELIVERY) < before)
+
+
+def read_kpi(spark: SparkSession, root: str, name: str, before: int | None = None) -> DataFrame:
+    """A KPI table as the last complete delivery left it, or the last one before a given delivery."""
+    done = _done(spark, root, before)
+    days = done.select(DELIVERY, F.explode("days" if name == REGION_KPI else "own").alias("day"))
+    newest = days.groupBy("day").agg(F.max(DELIVERY).alias(DELIVERY))
+    whole = done.where("whole").agg(F.max(DELIVERY)).first()[0] or 0
+    rows = spark.read.parquet(f"{root}/{name}").where(F.col(DELIVERY) >= whole)
+    return rows.join(newest, ["day", DELIVERY], "left_semi").select(*[c for c in rows.columns if c != DELIVERY])
 
 
 def changed_days(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery and day: delivery, day and how many regions' KPI rows it changed."""
-    return spark.read.parquet(f"{root}/changes").select(F.col(DELIVERY).cast("bigint").alias("delivery"), "day", "changed_rows")
+    changes = spark.read.parquet(f"{root}/changes").join(_done(spark, root, None).select(DELIVERY), DELIVERY, "left_semi")
+    return changes.select(F.col(DELIVERY).cast("bigint").alias("delivery"), "day", "changed_rows")
 
 
-def refresh_history_kpis(spark: SparkSession, root: str, delivery: int, hist_sales: DataFrame, sales_tx_raw: DataFrame) -> None:
+def refresh_history_kpis(spark: SparkSession, root: str, delivery: int, hist_sales: DataFrame, sales_tx_raw: DataFrame, whole_every: int = 100) -> None:
     """Bring the daily history KPIs under ``root`` up to date after a delivery.
 
-    ``delivery`` is its number; deliveries come one at a time in ascending
-    order, and one that is complete changes nothing if it comes again.
+    ``delivery`` is its number, from 0; deliveries come one at a time in
+    ascending order, and one that is complete changes nothing if it comes again.
     ``hist_sales`` holds its curated history lines and ``sales_tx_raw`` its
-    transactions; either may be empty.
+    transactions; either may be empty. Each delivery whose number ``whole_every``
+    divides writes the KPI tables as a whole, so that readers open no older one.
     """
     root = root.rstrip("/")
     if path_exists(spark, f"{root}/done/{DELIVERY}={delivery}"):
         return
     moved = _add_transactions(spark, root, delivery, sales_tx_raw)
     lines = reporting.hist_sales_lines(hist_sales)
-    _write_days(lines.withColumn(DELIVERY, F.lit(delivery).cast("bigint")), f"{root}/lines", DELIVERY)
+    by_day = lines.repartitionByRange("day", "order_id").sortWithinPartitions("day")
+    write_batch_partition(by_day, f"{root}/lines", DELIVERY, delivery)
 
     history = spark.read.schema(f"{_ddl(lines)}, {DELIVERY} bigint").parquet(f"{root}/lines").where(F.col(DELIVERY) <= delivery)
     # One row per calendar day at most passes through the driver.
     own = {r.day for r in history.where(F.col(DELIVERY) == delivery).select("day").distinct().collect()}
-    theirs = {r.day for r in history.join(moved, "customer_id", "left_semi").select("day").distinct().collect()}
+    touched = own | {r.day for r in history.join(moved, "customer_id", "left_semi").select("day").distinct().collect()}
+    of_days = lambda df, days: df.where(F.col("day").isin(sorted(days)))
+    first, whole = not path_exists(spark, f"{root}/done"), delivery % whole_every == 0
+
     regions = _earlier(spark, f"{root}/regions", delivery + 1, spark.createDataFrame([], "customer_id string, region string, n bigint"))
     summed = regions.groupBy("customer_id", "region").agg(F.sum("n").alias("n"))
-    profiles = summed.groupBy("customer_id").agg(_region().alias("region"))
-
-    touched = history.where(F.col("day").isin(sorted(own | theirs)))
-    if own | theirs:
-        # Stored, so that a customer with very many lines can be split over tasks.
-        fact = touched.join(stored(profiles, "customer-regions"), "customer_id", "left")
-        new = stored(KPIS[REGION_KPI](fact), "region-kpi")
-        if not path_exists(spark, f"{root}/changes/{DELIVERY}={delivery}"):
-            old = read_kpi(spark, root, REGION_KPI) if path_exists(spark, f"{root}/{REGION_KPI}") else new.limit(0)
-            changes = _changed_rows(old.where(F.col("day").isin(sorted(own | theirs))), new)
-            # Recorded before the table changes, so that a repeated run finds what the first one saw.
+    # Stored, so that a customer with very many lines can be split over tasks.
+    profiles = stored(summed.groupBy("customer_id").agg(_region().alias("region")), "customer-regions")
+    for name, kpi in KPIS.items():
+        days = touched if name == REGION_KPI else own
+        fact = of_days(history, days)
+        new = kpi(fact.join(profiles, "customer_id", "left") if name == REGION_KPI else fact)
+        old = None if first else read_kpi(spark, root, name, delivery)
+        if name == REGION_KPI:
+            new = stored(new, "region-kpi")
+            changes = _changed_rows(new.limit(0) if first else of_days(old, days), new)
             write_batch_partition(changes, f"{root}/changes", DELIVERY, delivery)
-        _write_days(new, f"{root}/{REGION_KPI}")
-    if own:
-        for name, kpi in KPIS.items():
-            if name != REGION_KPI:
-                _write_days(kpi(history.where(F.col("day").isin(sorted(own)))), f"{root}/{name}")
-    write_batch_partition(spark.createDataFrame([(len(own | theirs),)], "days bigint"), f"{root}/done", DELIVERY, delivery)
+        if whole and not first:
+            new = new.unionByName(old.where(~F.col("day").isin(sorted(days))))
+        write_batch_partition(new.coalesce(1) if len(days) < 32 else new, f"{root}/{name}", DELIVERY, delivery)
+
+    every = {r.day for r in history.select("day").distinct().collect()} if whole else set()
+    record = (sorted(touched | every), sorted(own | every), whole)
+    write_batch_partition(spark.createDataFrame([record], _DONE), f"{root}/done", DELIVERY, delivery)
