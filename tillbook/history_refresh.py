@@ -143,7 +143,7 @@ def refresh_history_kpis(spark: SparkSession, root: str, delivery: int, hist_sal
         days = touched if name == REGION_KPI else own
         fact = of_days(history, days)
         new = kpi(fact.join(profiles, "customer_id", "left") if name == REGION_KPI else fact)
-        old = None if first else read_kpi(spark, root, name, delivery)
+        old = read_kpi(spark, root, name, delivery) if not first and (whole or name == REGION_KPI) else None
         if name == REGION_KPI:
             new = stored(new, "region-kpi")
             changes = _changed_rows(new.limit(0) if first else of_days(old, days), new)
