@@ -31,6 +31,8 @@ GRAM_BITS = 40
 GRAM_MASK = np.uint64(2**GRAM_BITS - 1)
 #: Parts into which a text's shared n-grams are cut for counting overlaps.
 PARTS = 4
+#: N-grams that one task holds at a time, on average.
+FRAGMENT_GRAMS = 4_000_000
 
 
 def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -270,15 +272,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, frequent: in
         .limit(frequent)
         .toPandas()
     )
-    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A task loads one fragment at a time, so their number grows with the n-grams.
+    grams = survey.where("gram IS NULL").agg(F.sum("n_shingles")).first()[0] or 0
+    fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), grams // FRAGMENT_GRAMS)
     known, first = np.unique(_gram_ids(common["gram"].to_numpy(np.int64).view(np.uint64), fragments), return_index=True)
     known_counts = common["seen"].to_numpy(np.int64)[first]
 
     shared = stored(
         docs.select("text")
         .mapInArrow(_to_fragments(n, fragments, known), PACKED)
+        .repartition(2 * fragments, "slot")
         .groupBy("slot")
         .applyInArrow(_shared_in_fragment(fragments, known, known_counts), PACKED)
+        .repartition(2 * fragments, "slot")
         .groupBy("slot")
         .applyInArrow(_texts_with_partners(percent), SHARED),
         "shared-grams",
