@@ -34,8 +34,51 @@ def letters_only(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return folded[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
 
 
-def suffix_automaton(sample: np.ndarray, symbols: int) -> np.ndarray:
-    """Transitions (state, symbol) of the automaton of all substrings; -1: none. State 0 is the start."""
+class Moves:
+    """Transitions of an automaton in little more memory than there are transitions.
+
+    The rows of the table (state, symbol) lie in one array, each shifted so that
+    its entries fall into free cells. A cell knows its state, so a symbol without
+    a transition is seen by finding another state's cell.
+    """
+
+    def __init__(self, nexts: list[dict[int, int]], symbols: int) -> None:
+        self.shift = np.zeros(len(nexts), np.int32)
+        taken, first, crowded = bytearray(symbols), symbols, symbols
+        for state in sorted(range(len(nexts)), key=lambda s: -len(nexts[s])):
+            if not nexts[state]:
+                break
+            used = sorted(nexts[state])
+            # Rows with one entry fill the gaps that longer rows left.
+            at = first if len(used) == 1 else crowded
+            while True:
+                taken.extend(bytes(max(0, at + symbols + 1 - len(taken))))
+                at = taken.find(0, at)
+                if at < 0:
+                    at = len(taken)
+                elif at + symbols >= len(taken):
+                    continue
+                elif any(taken[at - used[0] + c] for c in used):
+                    at += 1
+                else:
+                    break
+            self.shift[state] = at - used[0]
+            for c in used:
+                taken[at - used[0] + c] = 1
+            first, crowded = (at, crowded) if len(used) == 1 else (first, at)
+        self.owner, self.target = np.full(len(taken) + symbols, -1, np.int32), np.zeros(len(taken) + symbols, np.int32)
+        for state, moves in enumerate(nexts):
+            for c, to in moves.items():
+                self.owner[self.shift[state] + c], self.target[self.shift[state] + c] = state, to
+
+    def after(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Next state for every state and symbol, -1 where there is none."""
+        cell = self.shift[states] + symbols
+        return np.where(self.owner[cell] == states, self.target[cell], -1)
+
+
+def suffix_automaton(sample: np.ndarray, symbols: int) -> Moves:
+    """Transitions of the automaton of all substrings. State 0 is the start."""
     nexts, link, length, last = [{}], [-1], [0], 0
     for c in sample.tolist():
         state, p = len(nexts), last
@@ -59,14 +102,11 @@ def suffix_automaton(sample: np.ndarray, symbols: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[state] = copy
         last = state
-    table = np.full((len(nexts), symbols), -1, np.int32)
-    for state, moves in enumerate(nexts):
-        table[state, list(moves)] = list(moves.values())
-    return table
+    return Moves(nexts, symbols)
 
 
-def count_phrases(text: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Phrases that each row needs when parsed against the automaton, all stretches of all rows in step."""
+def count_phrases(text: np.ndarray, offsets: np.ndarray, moves: Moves) -> np.ndarray:
+    """Phrases that each row needs when parsed against an automaton, all stretches of all rows in step."""
     sizes = np.diff(offsets)
     stretches = -(-sizes // STRETCH)
     row = np.repeat(np.arange(len(sizes)), stretches)
@@ -74,15 +114,14 @@ def count_phrases(text: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> n
     left = np.minimum(offsets[1:][row] - begin, STRETCH)
     order = np.argsort(-left, kind="stable")
     row, begin, left = row[order], begin[order], left[order]
-    state, phrases = np.zeros(len(row), np.int64), np.ones(len(row), np.int64)
-    flat, symbols = table.ravel(), table.shape[1]
+    state, phrases = np.zeros(len(row), np.int32), np.ones(len(row), np.int64)
     for step in range(int(left[0]) if len(left) else 0):
         active = int(np.searchsorted(-left, -step, "left"))
         symbol = text[begin[:active] + step]
-        move = flat[state[:active] * symbols + symbol]
+        move = moves.after(state[:active], symbol)
         ended = np.flatnonzero(move < 0)
         phrases[ended] += 1
-        move[ended] = np.maximum(flat[symbol[ended]], 0)
+        move[ended] = np.maximum(moves.after(np.zeros(len(ended), np.int32), symbol[ended]), 0)
         state[:active] = move
     return np.bincount(row, phrases, len(sizes))
 
@@ -90,7 +129,7 @@ def count_phrases(text: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> n
 class Languages:
     """Automata by language, and the symbol of every byte."""
 
-    def __init__(self, models: dict[str, np.ndarray], symbol_of: np.ndarray) -> None:
+    def __init__(self, models: dict[str, Moves], symbol_of: np.ndarray) -> None:
         self.names, self.models, self.symbol_of = sorted(models), models, symbol_of
 
     def classify(self, texts: pa.Array, spoken: pa.Array) -> tuple[np.ndarray, np.ndarray]:
