@@ -25,7 +25,7 @@ FOLDED = _SALT[_LOWER]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 #: Bytes of text that are worked on at once, unless a single text is longer.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
