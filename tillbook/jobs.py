@@ -314,3 +314,13 @@ def daily_sales_vs_catalog_price(spark: SparkSession, tables_dir: str, as_of: dt
     return analysis.daily_sales_vs_catalog_price(
         kpi_daily_product_sales(spark, tables_dir, as_of), _raw(spark, tables_dir, "products_raw")
     )
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first order: customers who buy again in later months, their orders and revenue."""
+    return analysis.customer_retention_cohorts(ref_sales_tx(spark, tables_dir))
+
+
+def partner_sales_restatements(spark: SparkSession, tables_dir: str, ages: tuple[int, ...] = (0, 1, 7, 30)) -> DataFrame:
+    """Each partner's daily sales as reported some days later, next to what they are now."""
+    return analysis.partner_sales_restatements(_raw(spark, tables_dir, "partner_orders_raw"), list(ages))

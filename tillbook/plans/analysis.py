@@ -124,3 +124,54 @@ def daily_sales_vs_catalog_price(product_kpi: DataFrame, products_raw: DataFrame
         "day", "product_id", "units", "revenue", "catalog_price",
         value.alias("catalog_value"), (F.col("revenue") - value).cast("decimal(38,2)").alias("price_gap"),
     )
+
+
+def customer_retention_cohorts(sales_tx: DataFrame) -> DataFrame:
+    """Per month of a customer's first order: who buys again in later months, how often and for how much.
+
+    Orders are first summed per customer and month, so a customer with very
+    many orders is a few rows when the first month is looked up.
+    """
+    month = F.trunc(F.col("order_ts").cast("date"), "month")
+    monthly = (
+        sales_tx.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
+        .groupBy("customer_id", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("revenue"))
+    )
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = (
+        monthly.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), money_sum("revenue").alias("revenue"))
+    )
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return cohorts.select("cohort_month", "months_since", size.alias("cohort_size"), "customers", "orders", "revenue")
+
+
+def partner_sales_restatements(partner_orders_raw: DataFrame, ages: list[int]) -> DataFrame:
+    """Each partner's daily sales as reported 0, 1, ... days later, next to what they are now.
+
+    A version of an order stands in a report if it was loaded by then and the
+    order's next version was not. So each version is compared with the next one
+    only, and all ages are summed in one pass.
+    """
+    lineage = ["_loaded_at", "_file_row", "_file_name"]
+    following = F.lead("_loaded_at").over(Window.partitionBy("partner_order_id").orderBy(*lineage))
+    versions = (
+        partner_order_fields(partner_orders_raw, lenient_measures=True)
+        .where(F.col("partner_order_id").isNotNull())
+        .select(F.col("event_ts").cast("date").alias("day"), "partner", (F.col("quantity") * F.col("unit_price")).alias("value"),
+                F.col("_loaded_at").cast("date").alias("loaded"), following.cast("date").alias("following"))
+        .where(F.col("day").isNotNull())
+    )
+    final = F.col("following").isNull()
+    reports = {age: (F.col("loaded") <= F.date_add("day", age)) & (final | (F.col("following") > F.date_add("day", age))) for age in ages}
+    total = lambda stands: F.coalesce(money_sum(F.when(stands, F.col("value"))), F.lit(0)).cast("decimal(38,2)")
+    sums = versions.groupBy("day", "partner").agg(
+        F.count_if(final).alias("final_orders"), total(final).alias("final_revenue"),
+        F.array(*[F.struct(F.lit(age).alias("age_days"), F.count_if(stands).alias("orders"), total(stands).alias("revenue"))
+                  for age, stands in reports.items()]).alias("reports"),
+    )
+    reported = (F.col("final_orders") > 0) | F.exists("reports", lambda report: report["orders"] > 0)
+    return sums.where(reported).select("day", "partner", F.inline("reports"), "final_orders", "final_revenue")

@@ -424,3 +424,40 @@ kpi AS (
 SELECT *, CAST(units * catalog_price AS DECIMAL(38,2)) AS catalog_value,
        CAST(revenue - units * catalog_price AS DECIMAL(38,2)) AS price_gap
 FROM priced"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = "WITH " + _REF_SALES + """,
+bought AS (
+  SELECT customer_id, date_trunc('month', order_ts) AS month, amount FROM ref_sales WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL
+), won AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY customer_id
+), sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM won GROUP BY cohort_month)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, date_diff('month', cohort_month, month) AS months_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) AS customers, count(*) AS orders, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue
+FROM bought JOIN won USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month"""
+
+# Every report is built on its own, from the rows loaded in time for it.
+PARTNER_SALES_RESTATEMENTS_SQL = "WITH " + _PARTNER_FEED + """,
+event_days AS (SELECT DISTINCT CAST(event_ts AS DATE) AS day FROM feed_rows WHERE event_ts IS NOT NULL),
+ages(age_days) AS (VALUES (0), (1), (7), (30), (NULL)),
+seen AS (
+  SELECT e.day AS report_day, age_days, f.* FROM event_days e CROSS JOIN ages
+  JOIN (SELECT * FROM feed_rows WHERE partner_order_id IN (SELECT partner_order_id FROM feed_rows WHERE event_ts IS NOT NULL)) f
+    ON (age_days IS NULL OR f._loaded_at < e.day + to_days(age_days + 1))
+   AND EXISTS (SELECT 1 FROM feed_rows o WHERE o.partner_order_id = f.partner_order_id AND CAST(o.event_ts AS DATE) = e.day)
+  QUALIFY row_number() OVER (PARTITION BY e.day, age_days, partner_order_id ORDER BY _loaded_at DESC, _file_row DESC, _file_name DESC) = 1
+), reports AS (
+  SELECT report_day AS day, partner, age_days, count(*) AS orders, coalesce(sum(quantity * unit_price), 0) AS revenue
+  FROM seen WHERE CAST(event_ts AS DATE) = report_day GROUP BY ALL
+)
+SELECT k.day, k.partner, a.age_days, coalesce(r.orders, 0) AS orders, CAST(coalesce(r.revenue, 0) AS DECIMAL(38,2)) AS revenue,
+       coalesce(f.orders, 0) AS final_orders, CAST(coalesce(f.revenue, 0) AS DECIMAL(38,2)) AS final_revenue
+FROM (SELECT DISTINCT day, partner FROM reports) k JOIN ages a ON a.age_days IS NOT NULL
+LEFT JOIN reports r ON r.day = k.day AND r.partner IS NOT DISTINCT FROM k.partner AND r.age_days = a.age_days
+LEFT JOIN reports f ON f.day = k.day AND f.partner IS NOT DISTINCT FROM k.partner AND f.age_days IS NULL"""
+
+# Every day's span is gathered and counted on its own.
+ACTIVE_CUSTOMERS_ROLLING_SQL = _FACT + f""",
+bought AS (SELECT DISTINCT day, region, customer_id FROM fact WHERE customer_id IS NOT NULL AND day IS NOT NULL),
+spans AS (SELECT CAST(day + to_days(CAST(ago AS INTEGER)) AS DATE) AS day, region, customer_id, ago FROM bought, range(365) r(ago))
+SELECT day, region, count(DISTINCT customer_id) FILTER (ago < 7) AS active_7d, count(DISTINCT customer_id) FILTER (ago < 30) AS active_30d,
+       count(DISTINCT customer_id) AS active_365d
+FROM spans WHERE day <= {AS_OF} GROUP BY day, region"""
