@@ -461,3 +461,16 @@ spans AS (SELECT CAST(day + to_days(CAST(ago AS INTEGER)) AS DATE) AS day, regio
 SELECT day, region, count(DISTINCT customer_id) FILTER (ago < 7) AS active_7d, count(DISTINCT customer_id) FILTER (ago < 30) AS active_30d,
        count(DISTINCT customer_id) AS active_365d
 FROM spans WHERE day <= {AS_OF} GROUP BY day, region"""
+
+_ALL_RULES = " AND ".join(f"coalesce({r}, false)" for _, r in _HIST_RULES)
+DELIVERY_QUALITY_GATE_SQL = "WITH " + _HIST_TYPED + f""",
+judged AS (
+  SELECT 'sales_tx_raw' AS feed, _file_name AS file_name, 1 AS n, order_id IS NULL AS bad FROM sales_tx_raw
+  UNION ALL SELECT 'products_raw', _file_name, 1, json_extract_string(payload, '$.sku') IS NULL FROM products_raw
+  UNION ALL SELECT 'partner_orders_raw', _file_name, 1, json_extract_string(payload, '$.partner_order_id') IS NULL FROM partner_orders_raw
+  UNION ALL SELECT 'hist_sales_lines', file_name, 1, NOT ({_ALL_RULES}) FROM hist_typed
+  UNION ALL SELECT DISTINCT 'hist_sales_lines', file_name, 0, false FROM hist_sales_lines
+)
+SELECT feed, file_name, CAST(sum(n) AS BIGINT) AS row_count, count(*) FILTER (WHERE bad) AS bad_rows,
+       20 * count(*) FILTER (WHERE bad) > sum(n) AS held
+FROM judged GROUP BY feed, file_name"""

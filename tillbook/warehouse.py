@@ -15,14 +15,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from tillbook.plans import curated, reporting, quality
 from tillbook.schemas import HIST_SALES_LINES, LINEAGE_FIELDS, REGION_ACCESS, SALES_TX_RAW
 from tillbook.sources.feeds import read_hist_files, read_ndjson, read_sales_csv
 from tillbook.sources.incremental import append_new_files
-from tillbook.sources.tables import ensure_table, read_table, table_path
-from tillbook.sources.versions import latest_version, publish, published_folders, stage_table
+from tillbook.sources.tables import ensure_table, read_table, shared_scratch, table_path
+from tillbook.sources.versions import latest_version, publish, published_folders, read_published, stage_table
 from tillbook.streaming.partner_refresh import compact_refresh_logs, current_kpi, current_orders, start_partner_refresh
 
 CURATED = ["sales_tx", "products", "partner_orders", "hist_sales_typed", "hist_sales", "hist_sales_rejects", "customers"]
@@ -33,23 +33,44 @@ KPIS = [
 ]
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, out_root: str, as_of: dt.date | str | None = None) -> int:
+#: Key of each curated table whose missing keys are counted while it is written.
+KEYS = {"sales_tx": "order_id", "products": "sku", "partner_orders": "partner_order_id", "hist_sales_typed": "order_id"}
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str, out_root: str, as_of: dt.date | str | None = None,
+                    max_bad_share: float | None = None) -> int:
     """Build the curated and KPI tables from the raw ones in ``tables_dir``; see ``build_tables``."""
-    return build_tables(spark, {name: read_table(spark, tables_dir, name) for name in FEEDS}, out_root, as_of)
+    return build_tables(spark, {name: read_table(spark, tables_dir, name) for name in FEEDS}, out_root, as_of, max_bad_share)
 
 
-def build_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str, as_of: dt.date | str | None = None) -> int:
+def build_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str, as_of: dt.date | str | None = None,
+                 max_bad_share: float | None = None) -> int:
     """Write the curated and KPI tables under ``out_root`` and publish them together.
 
     ``raw`` holds the four raw tables by name. Returns the number of the new
     version. Until it is complete, readers see the one before.
+
+    With ``max_bad_share``, files with a greater share of bad rows are held back
+    as a whole: table ``delivered_files`` names them, ``<raw table>_held`` has
+    their rows, and all other tables are built without them. An older version of
+    a key then stays current. Table ``written_rows`` gives the rows of every
+    table and those without a key, counted while they were written.
     """
     paths: dict[str, str] = {}
+    counts: dict[str, Observation] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        paths[name] = stage_table(df, out_root, name)
+        counts[name] = Observation()
+        no_key = F.count_if(F.col(KEYS[name]).isNull()) if name in KEYS else F.lit(None).cast("bigint")
+        paths[name] = stage_table(df.observe(counts[name], F.count(F.lit(1)).alias("row_count"), no_key.alias("null_keys")), out_root, name)
         return spark.read.parquet(paths[name])
 
+    if max_bad_share is not None:
+        files = put("delivered_files", quality.delivered_files(raw, max_bad_share, as_of))
+        for name, rows in raw.items():
+            put(f"{name}_held", quality.rows_of_files(rows, name, files, held=True))
+        raw = {name: quality.rows_of_files(rows, name, files, held=False) for name, rows in raw.items()}
+
     regions = put("country_region_map", curated.country_region_map(spark))
     ensure_table(spark, out_root, "region_access", REGION_ACCESS.simpleString())
     sales = put("sales_tx", curated.ref_sales_tx(raw["sales_tx_raw"], F.broadcast(regions)))
@@ -71,6 +92,8 @@ def build_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str,
     put("kpi_daily_partner_sales", reporting.kpi_daily_partner_sales(partner))
     put("kpi_daily_partner_sales_enriched", reporting.kpi_daily_partner_sales_enriched(partner, products))
     put("dq_negative_revenue", quality.negative_revenue(product_kpi))
+    written = [(name, seen.get["row_count"], seen.get["null_keys"]) for name, seen in counts.items()]
+    paths["written_rows"] = stage_table(spark.createDataFrame(written, "table_name string, row_count bigint, null_keys bigint"), out_root, "written_rows")
     return publish(spark, out_root, paths)
 
 
@@ -112,7 +135,7 @@ FEEDS = {
 
 
 def run_warehouse(spark: SparkSession, stages: dict[str, str], root: str, as_of: dt.date | str | None = None,
-                  loaded_at: dict[str, DataFrame] | None = None) -> None:
+                  loaded_at: dict[str, DataFrame] | None = None, max_bad_share: float | None = None) -> None:
     """Load new files of all feeds and bring every table under ``root`` up to date.
 
     ``stages`` names the folder where each raw table's files arrive, and
@@ -120,7 +143,9 @@ def run_warehouse(spark: SparkSession, stages: dict[str, str], root: str, as_of:
     this run. Raw tables lie in ``root``/raw, derived ones in ``root``/tables
     and the partner refresh in ``root``/partner_refresh. After a stop, the next
     run continues where this one was; without new files it changes nothing. A
-    feed that has delivered nothing yet is an empty table.
+    feed that has delivered nothing yet is an empty table. ``max_bad_share``
+    holds back bad files from the curated tables and the KPIs built from them
+    (see ``build_tables``); the partner refresh takes every file.
     """
     raw, once = f"{root.rstrip('/')}/raw", {"availableNow": True}
     for name, (reader, columns) in FEEDS.items():
@@ -132,7 +157,7 @@ def run_warehouse(spark: SparkSession, stages: dict[str, str], root: str, as_of:
     start_partner_refresh(spark, partner_orders, f"{root}/partner_refresh", f"{root}/checkpoints/partner_refresh", once).awaitTermination()
     # Later runs then open one snapshot and their own batches, however old the job is.
     compact_refresh_logs(spark, f"{root}/partner_refresh")
-    build_warehouse(spark, raw, f"{root}/tables", as_of)
+    build_warehouse(spark, raw, f"{root}/tables", as_of, max_bad_share)
     register_views(spark, f"{root}/tables")
 
 
@@ -154,3 +179,10 @@ def warehouse_totals(spark: SparkSession, root: str) -> DataFrame:
         for layer, named in layers.items() for name, df in named.items()
     ]
     return reduce(DataFrame.unionByName, totals)
+
+
+def delivery_quality_gate(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, max_bad_share: float = 0.05) -> DataFrame:
+    """Build the warehouse from the files that pass, in a fresh folder; returns the verdict on every file."""
+    root = shared_scratch(spark, "gated-warehouse")
+    build_warehouse(spark, tables_dir, root, as_of, max_bad_share)
+    return read_published(spark, root, "delivered_files")
