@@ -1,7 +1,8 @@
 import os
 
 from tillbook import jobs
-from tillbook.warehouse import build_warehouse, register_views
+from tillbook.sources.tables import append_rows, ensure_table, read_table
+from tillbook.warehouse import build_warehouse, register_views, sales_day_for_role
 from tests.compare import spark_rows
 
 
@@ -14,13 +15,38 @@ def test_stored_layers_equal_the_lazy_jobs(spark, data_dir, scratch):
         kwargs = {"as_of": "2024-12-31"} if "as_of" in lazy.__code__.co_varnames else {}
         assert spark_rows(spark.table(name)) == spark_rows(lazy(spark, tables, **kwargs))
 
+    # Nobody sees the fact until entitlements are granted.
+    assert sales_day_for_role(spark, scratch, jobs.SAMPLE_ROLE).count() == 0
+    append_rows(read_table(spark, tables, "region_access"), scratch, "region_access", ["role_name", "country"])
+    visible = sales_day_for_role(spark, scratch, jobs.SAMPLE_ROLE)
+    assert spark_rows(visible) == spark_rows(jobs.row_access_fact_rows(spark, tables, as_of="2024-12-31"))
 
-def test_ensure_table_creates_an_empty_typed_table_once(spark, scratch):
-    from tillbook.sources.tables import ensure_table, append_rows, read_table
 
+def test_ensure_table_creates_an_empty_typed_table_once(spark, scratch):
     ensure_table(spark, scratch, "region_access", "role_name string, country string")
     assert read_table(spark, scratch, "region_access").count() == 0
     rows = spark.createDataFrame([("FR", "analyst_eu")], "country string, role_name string")
     append_rows(rows, scratch, "region_access", ["role_name", "country"])
     ensure_table(spark, scratch, "region_access", "role_name string, country string")
     assert [tuple(r) for r in read_table(spark, scratch, "region_access").collect()] == [("analyst_eu", "FR")]
+
+
+def test_a_role_reads_only_its_countries_files(spark, scratch):
+    from tillbook.operators.access import FOLDER, by_country, entitled_folders, row_access_filter
+    from tillbook.sources.versions import read_published, publish, stage_table
+
+    # Made-up fact rows: an empty and a missing country, and one that needs escaping in a path.
+    countries = ["FR", "US", "DE", "", None, "a/b=c %"]
+    fact = spark.createDataFrame([(n, countries[n % 6]) for n in range(60)], "order_id int, country string")
+    publish(spark, scratch, {"fact": stage_table(by_country(fact), scratch, "fact", FOLDER)})
+    stored = read_published(spark, scratch, "fact")
+    rights = [("eu", "FR"), ("eu", "FR"), ("eu", ""), ("eu", None), ("odd", "a/b=c %"), ("all", "US")]
+    access = os.path.join(scratch, "rights")
+    spark.createDataFrame(rights, "role_name string, country string").write.parquet(access)
+    access = spark.read.parquet(access)
+    for role, rows in {"eu": 20, "odd": 10, "nobody": 0}.items():
+        visible = entitled_folders(stored, access, role)
+        assert visible.count() == rows
+        assert spark_rows(visible) == spark_rows(row_access_filter(fact, access, role))
+    plan = entitled_folders(stored, access, "eu")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "dynamicpruning" in plan

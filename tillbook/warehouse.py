@@ -17,6 +17,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
+from tillbook.operators.access import FOLDER, by_country, entitled_folders
 from tillbook.plans import curated, reporting, quality
 from tillbook.schemas import HIST_SALES_LINES, LINEAGE_FIELDS, REGION_ACCESS, SALES_TX_RAW
 from tillbook.sources.feeds import read_hist_files, read_ndjson, read_sales_csv
@@ -59,10 +60,11 @@ def build_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str,
     paths: dict[str, str] = {}
     counts: dict[str, Observation] = {}
 
-    def put(name: str, df: DataFrame) -> DataFrame:
+    def put(name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         counts[name] = Observation()
         no_key = F.count_if(F.col(KEYS[name]).isNull()) if name in KEYS else F.lit(None).cast("bigint")
-        paths[name] = stage_table(df.observe(counts[name], F.count(F.lit(1)).alias("row_count"), no_key.alias("null_keys")), out_root, name)
+        observed = df.observe(counts[name], F.count(F.lit(1)).alias("row_count"), no_key.alias("null_keys"))
+        paths[name] = stage_table(observed, out_root, name, partition_by)
         return spark.read.parquet(paths[name])
 
     if max_bad_share is not None:
@@ -81,8 +83,9 @@ def build_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str,
     put("hist_sales_rejects", curated.hist_sales_rejects(typed, as_of))
     customers = put("customers", curated.ref_customers(sales))
 
-    # Only the region report needs the customers.
-    put("kpi_daily_region_sales", reporting.kpi_daily_region_sales(reporting.hist_sales_day(hist, customers)))
+    # Only the region report and the roles' view of the fact need the customers.
+    fact = put("sales_day_by_country", by_country(reporting.hist_sales_day(hist, customers)), FOLDER)
+    put("kpi_daily_region_sales", reporting.kpi_daily_region_sales(fact))
     lines = reporting.hist_sales_lines(hist)
     product_kpi = put("kpi_daily_product_sales", reporting.kpi_daily_product_sales(lines))
     put("kpi_daily_category_sales", reporting.kpi_daily_category_sales(lines))
@@ -113,6 +116,14 @@ def _sales_day(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     return reporting.hist_sales_day(spark.read.parquet(folders["hist_sales"]), spark.read.parquet(folders["customers"]))
 
 
+def sales_day_for_role(spark: SparkSession, out_root: str, role: str) -> DataFrame:
+    """The published daily sales fact as a role may see it, by the entitlements in ``region_access``.
+
+    Only the files of entitled countries are read; a role without any sees no row.
+    """
+    return entitled_folders(read_published(spark, out_root, "sales_day_by_country"), read_table(spark, out_root, "region_access"), role)
+
+
 def version_totals(spark: SparkSession, out_root: str, names: list[str] = KPIS) -> DataFrame:
     """Rows, units and revenue of the named tables in every published version."""
     folders = {v: published_folders(spark, out_root, v) for v in range(1, latest_version(spark, out_root) + 1)}
