@@ -26,11 +26,18 @@ SUBSPACES, CODES = 8, 64
 BLOCK = 1024
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Number of each point's nearest centre, a block of points at a time."""
+    norms = (centres**2).sum(1)
+    blocks = [np.argmin(norms - 2 * points[a : a + BLOCK] @ centres.T, axis=1) for a in range(0, len(points), BLOCK)]
+    return np.concatenate(blocks)
+
+
 def k_means(points: np.ndarray, k: int, turns: int = 8) -> np.ndarray:
     """Centroids of ``points``; starts from the first ``k`` of them."""
     centres = points[: min(k, len(points))].copy()
     for _ in range(turns):
-        nearest = np.argmin((centres**2).sum(1) - 2 * points @ centres.T, axis=1)
+        nearest = _nearest(points, centres)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, points)
         counts = np.bincount(nearest, minlength=len(centres))
@@ -47,29 +54,33 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _encode(lists: np.ndarray, books: np.ndarray, reach: float):
-    """A row for every vector in its list, and one for every list that it must search."""
-    between = np.linalg.norm(lists[:, None] - lists[None], axis=2)
+    """A row for every vector in its list, and one for every list that it must search.
+
+    Of two vectors in different lists, the one in the lower list searches the other's.
+    """
+    norms = (lists**2).sum(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             vectors = _matrix(batch.column("embedding"), lists.shape[1])
-            away = np.maximum((vectors**2).sum(1)[:, None] + (lists**2).sum(1) - 2 * vectors @ lists.T, 0)
+            away = np.maximum((vectors**2).sum(1)[:, None] + norms - 2 * vectors @ lists.T, 0)
             own = np.argmin(away, axis=1)
             rest = (vectors - lists[own]).reshape(len(vectors), SUBSPACES, -1)
             codes = np.stack([np.argmin((books[m] ** 2).sum(1) - 2 * rest[:, m] @ books[m].T, axis=1) for m in range(SUBSPACES)], axis=1)
             error = np.linalg.norm(rest - np.stack([books[m][codes[:, m]] for m in range(SUBSPACES)], axis=1), axis=(1, 2))
             # Distance to the plane between two lists: nothing beyond it is nearer than that.
-            gap = (away - away[np.arange(len(own)), own][:, None]) / np.maximum(2 * between[own], 1e-12)
-            searched, target = np.nonzero(gap <= reach)
+            between = np.sqrt(np.maximum(norms[own][:, None] + norms - 2 * lists[own] @ lists.T, 0))
+            beyond = away - away[np.arange(len(own)), own][:, None] > reach * 2 * between + 1e-7
+            searched, target = np.nonzero(~beyond & (np.arange(len(lists)) >= own[:, None]))
             index = np.concatenate([np.arange(len(own)), searched])
             member = np.arange(len(index)) < len(own)
             packed = [row.tobytes() for row in codes.astype(np.uint8)]
             yield pa.record_batch(
                 [batch.column(c).take(pa.array(index)) for c in ("label", "node", "copies", "embedding")]
-                + [pa.array(np.concatenate([own, target]).astype(np.int32)), pa.array(member), pa.array([packed[i] for i in index]), pa.array(error[index])],
-                ["label", "node", "copies", "embedding", "list", "member", "codes", "error"],
+                + [pa.array(np.concatenate([own, target]).astype(np.int32)), pa.array(member), pa.array(np.concatenate([own, own[searched]]).astype(np.int32)), pa.array([packed[i] for i in index]), pa.array(error[index])],
+                ["label", "node", "copies", "embedding", "list", "member", "home", "codes", "error"],
             )
 
     return run
@@ -97,7 +108,11 @@ def _compare(lists: np.ndarray, books: np.ndarray, least: float, reach: float):
             cosine[a : a + 65536] = np.einsum("ij,ij->i", queries[q[a : a + 65536]], held[x[a : a + 65536]])
         near = (cosine >= least) & (nodes[q] != others[x])
         q, x = q[near], x[near]
-        counts = np.bincount(q, split("copies")[1][x], len(nodes)).astype(np.int64)
+        copies, held_copies = split("copies")
+        counts = np.bincount(q, held_copies[x], len(nodes)).astype(np.int64)
+        # A vector from another list isn't searched for by this list's own, so it counts for both.
+        visits = split("home")[0][q] != table.column("list")[0].as_py()
+        others_counts = np.bincount(x[visits], copies[q[visits]], len(others)).astype(np.int64)
         # A forest is enough to say what hangs together in this block: follow the smallest linked node.
         joined: dict[int, int] = {}
 
@@ -111,13 +126,14 @@ def _compare(lists: np.ndarray, books: np.ndarray, least: float, reach: float):
             if (ra := root(a)) != (rb := root(b)):
                 joined[max(ra, rb)] = min(ra, rb)
                 edges.append((a, b))
-        linked = np.flatnonzero(counts)
+        linked = np.concatenate([nodes[counts > 0], others[others_counts > 0]]).tolist()
+        counted = np.concatenate([counts[counts > 0], others_counts[others_counts > 0]]).tolist()
         a, b = (list(side) for side in zip(*edges, strict=True)) if edges else ([], [])
         return pa.table(
             {
-                "a": pa.array(nodes[linked].tolist() + a, pa.int64()),
+                "a": pa.array(linked + a, pa.int64()),
                 "b": pa.array([None] * len(linked) + b, pa.int64()),
-                "n": pa.array(counts[linked].tolist() + [None] * len(a), pa.int64()),
+                "n": pa.array(counted + [None] * len(a), pa.int64()),
             }
         )
 
@@ -138,13 +154,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, sample: int
     are links of each other. An empty table gives an empty one.
 
     The codebooks are learned from ``sample`` vectors; all vectors are indexed
-    and searched. Lists are cut into blocks, so a group of any size is compared
+    and searched. The lists grow in number with the vectors, up to a quarter of
+    ``sample``: raise it beyond some hundred million vectors. Lists are cut into blocks, so a group of any size is compared
     in pieces of bounded memory, and only counts and a spanning forest leave
     a piece.
     """
     spark = vectors.sparkSession
     usable = F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("embedding")).withColumn(
+    # Single precision is kept as it is stored, and computed with in double.
+    numbers = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast(numbers).alias("embedding")).withColumn(
         "node", F.when(F.coalesce(usable, F.lit(False)), F.xxhash64("label", "embedding"))
     )
     # Equal vectors are one node, however many there are.
@@ -158,13 +177,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, sample: int
     width = -(-width // SUBSPACES) * SUBSPACES
     drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(sample).select("embedding").toArrow().column(0).combine_chunks()
     points = _matrix(drawn, width)
-    lists = k_means(points, min(1024, round(nodes.count() ** 0.5 / 4) + 1))
-    rest = points - lists[np.argmin((lists**2).sum(1) - 2 * points @ lists.T, axis=1)]
+    lists = k_means(points, min(sample // 4, round(nodes.count() ** 0.5 / 4) + 1))
+    rest = points - lists[_nearest(points, lists)]
     books = np.stack([k_means(part, CODES) for part in np.split(rest, SUBSPACES, axis=1)])
 
     reach = float(np.sqrt(2 - 2 * least)) + 1e-6
     kind = dict(vectors.dtypes)["label"]
-    fields = f"label {kind}, node bigint, copies bigint, embedding array<double>, list int, member boolean, codes binary, error double"
+    fields = f"label {kind}, node bigint, copies bigint, embedding {numbers}, list int, member boolean, home int, codes binary, error double"
     coded = stored(nodes.select("label", "node", "copies", "embedding").mapInArrow(_encode(lists, books, reach), fields), "codes")
     sizes = coded.groupBy("label", "list").agg(*[F.ceil(F.count_if(side) / BLOCK).cast("int").alias(name) for side, name in ((F.col("member"), "blocks"), (~F.col("member"), "turns"))])
     share = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
