@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillbook.sources.tables import read_table, stored
-from tillbook.plans import analysis, curated, reporting, quality, access, partner_audit
+from tillbook.plans import analysis, curated, identities, reporting, quality, access, partner_audit
 
 SAMPLE_ROLE = "analyst_000"
 
@@ -324,3 +324,8 @@ def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFram
 def partner_sales_restatements(spark: SparkSession, tables_dir: str, ages: tuple[int, ...] = (0, 1, 7, 30)) -> DataFrame:
     """Each partner's daily sales as reported some days later, next to what they are now."""
     return analysis.partner_sales_restatements(_raw(spark, tables_dir, "partner_orders_raw"), list(ages))
+
+
+def customer_identities(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Customer ids and emails of all sales feeds, grouped by the person they belong to."""
+    return identities.customer_identities(_raw(spark, tables_dir, "sales_tx_raw"), ref_hist_sales(spark, tables_dir, as_of))

@@ -474,3 +474,26 @@ judged AS (
 SELECT feed, file_name, CAST(sum(n) AS BIGINT) AS row_count, count(*) FILTER (WHERE bad) AS bad_rows,
        20 * count(*) FILTER (WHERE bad) > sum(n) AS held
 FROM judged GROUP BY feed, file_name"""
+
+# Every identifier collects all that it reaches.
+CUSTOMER_IDENTITIES_SQL = "WITH RECURSIVE " + _REF_HIST + r""",
+sales AS (
+  SELECT CAST(customer_id AS VARCHAR) AS id, nullif(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS email
+  FROM sales_tx_raw
+), found AS (
+  SELECT 'id' AS kind, id AS identifier FROM sales WHERE id IS NOT NULL
+  UNION SELECT 'id', customer_id FROM ref_hist WHERE customer_id <> ''
+  UNION SELECT 'email', email FROM sales WHERE email IS NOT NULL
+), numbered AS (
+  SELECT 'id:' || identifier AS node, regexp_replace(identifier, '^C?0*', '') AS number
+  FROM found WHERE kind = 'id' AND regexp_full_match(identifier, 'C?[0-9]+')
+), pairs AS (
+  SELECT 'id:' || id AS a, 'email:' || email AS b FROM sales WHERE id IS NOT NULL AND email IS NOT NULL
+  UNION SELECT x.node, y.node FROM numbered x JOIN numbered y USING (number) WHERE x.node <> y.node
+), links AS (SELECT a, b FROM pairs UNION SELECT b, a FROM pairs
+), reached AS (
+  SELECT kind || ':' || identifier AS node, kind || ':' || identifier AS other FROM found
+  UNION SELECT r.node, l.b FROM reached r JOIN links l ON l.a = r.other
+)
+SELECT kind, identifier, coalesce(min(other[4:]) FILTER (WHERE other[:3] = 'id:'), min(other[7:])) AS person_id, count(*) AS identifiers
+FROM found JOIN reached ON node = kind || ':' || identifier GROUP BY kind, identifier"""
