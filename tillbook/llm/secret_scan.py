@@ -34,8 +34,8 @@ KINDS = [kind for kind, *_ in RULES] + ["learned"]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SHAPE = str.maketrans({c: "9" for c in "0123456789"} | {c: "f" for c in "abcdef"} | {c: "z" for c in "ghijklmnopqrstuvwxyz"} | {c: "A" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 END = ""
-#: Characters of the longest string that a format is learned from, and that can fit one.
-LONGEST_EXAMPLE = 512
+#: Characters of an example from which a format is learned; what follows them in a longer one is scored like any text.
+LEARNED_LENGTH = 512
 
 
 def rule_spans(text: str) -> list[tuple[int, int, int, int, int]]:
@@ -57,15 +57,17 @@ class FormatAutomaton:
         self.width = math.sqrt(0.5 * math.log(2 / certainty))
         for example in examples:
             state = 0
-            for c in example.translate(SHAPE):
+            for c in example[:LEARNED_LENGTH].translate(SHAPE):
                 self.counts[state][c] = self.counts[state].get(c, 0) + 1
                 if c not in self.moves[state]:
                     self.moves[state][c] = len(self.moves)
                     self.moves.append({})
                     self.counts.append({})
                 state = self.moves[state][c]
-            self.counts[state][END] = self.counts[state].get(END, 0) + 1
+            if len(example) <= LEARNED_LENGTH:
+                self.counts[state][END] = self.counts[state].get(END, 0) + 1
         self._merge()
+        self.totals = [sum(c.values()) for c in self.counts]
 
     def _merge(self) -> None:
         settled, waiting = [0], deque((0, c) for c in self.moves[0])
@@ -89,7 +91,8 @@ class FormatAutomaton:
         pairs = [(a, b)]
         while pairs:
             a, b = pairs.pop()
-            n, m = sum(self.counts[a].values()), sum(self.counts[b].values())
+            # Nothing is known of what follows the learned part of a long example.
+            n, m = sum(self.counts[a].values()) or 1, sum(self.counts[b].values()) or 1
             bound = self.width * (1 / math.sqrt(n) + 1 / math.sqrt(m))
             if any(abs(self.counts[a].get(c, 0) / n - self.counts[b].get(c, 0) / m) > bound for c in self.counts[a].keys() | self.counts[b].keys()):
                 return False
@@ -114,7 +117,7 @@ class FormatAutomaton:
         """Natural logarithm of the probability of the string's shape; unseen steps get a small one."""
         state, total = 0, 0.0
         for c in [*text.translate(SHAPE), END]:
-            n = sum(self.counts[state].values()) if state >= 0 else 0
+            n = self.totals[state] if state >= 0 else 0
             total += math.log((self.counts[state].get(c, 0) + 0.01 if n else 0.01) / (n + 1))
             state = self.moves[state].get(c, -1) if state >= 0 else -1
         return total
@@ -162,7 +165,7 @@ class SecretFormats:
         self.margin = margin
 
     def fits(self, text: str) -> bool:
-        if not self.credentials or len(text) > LONGEST_EXAMPLE:
+        if not self.credentials:
             return False
         against = self.ordinary.log_likelihood(text) if self.ordinary else len(text) * math.log(0.25)
         return self.credentials.log_likelihood(text) - against > self.margin
@@ -194,8 +197,8 @@ def _describe(formats: SecretFormats):
 
 
 def _sample(found: DataFrame, column: str, size: int) -> list[str]:
-    """Shapes of a bounded sample of different strings, the first in a pseudorandom order; long ones are no examples."""
-    strings = found.select(F.explode(column).alias("s")).select("s.tag", "s.shape").where(F.length("shape") <= LONGEST_EXAMPLE).distinct()
+    """Shapes of a bounded sample of different strings, the first in a pseudorandom order; one character more than is learned marks a longer one."""
+    strings = found.select(F.explode(column).alias("s")).select("s.tag", F.substring("s.shape", 1, LEARNED_LENGTH + 1).alias("shape")).distinct()
     return [r.shape for r in strings.orderBy(F.xxhash64("tag", "shape"), "tag", "shape").limit(size).collect()]
 
 
@@ -212,7 +215,8 @@ def find_secrets(docs: DataFrame, sample: int = 400, margin: float = 5.0) -> Dat
     of them as kind:start:end in code points, ordered by start and then kind.
 
     The automata are inferred from at most ``sample`` different strings each,
-    and longer strings than ``LONGEST_EXAMPLE`` fit no learned format. Only shapes
+    of long ones from the first ``LEARNED_LENGTH`` characters. Every candidate is
+    then scored as a whole, however long it is. Only shapes
     of credentials leave a task, never the credentials themselves;
     a candidate counts if its log-likelihood ratio exceeds ``margin``. Without
     any rule match nothing is learned, and the rules' spans are the result. A
