@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tests.fixtures import HIST_HEADER
+from tillbook import warehouse
+from tillbook.plans import quality
 from tillbook.plans.quality import delivered_files
 from tillbook.schemas import HIST_SALES_LINES, SALES_TX_RAW
 from tillbook.sources.versions import read_published
@@ -38,3 +40,19 @@ def test_a_held_file_leaves_the_older_version_current(spark, scratch):
 def test_every_file_passes_without_a_limit(spark):
     files = delivered_files(_feeds(spark), max_bad_share=1.0)
     assert files.where(F.col("held")).count() == 0
+
+
+def test_history_lines_are_parsed_once_and_held_ones_leave_the_table(spark, scratch, monkeypatch):
+    # Made-up export lines; those of the second file have no order id.
+    line = "{},2024-04-15,500001,SKU-1,Home,Basics,1,9.00,0.0000,9.00,4.00,5.00,Town,EU,FR,web,EUR"
+    rows = [(name, k, bytearray((line.format(key) if k > 1 else HIST_HEADER).encode())) for name, key in (("good.csv", 7), ("bad.csv", "")) for k in (1, 2, 3)]
+    parses, parse = [], quality.hist_sales_typed
+    for module in (quality, warehouse.curated):
+        monkeypatch.setattr(module, "hist_sales_typed", lambda lines: parses.append(1) or parse(lines))
+    build_tables(spark, _feeds(spark) | {"hist_sales_lines": spark.createDataFrame(rows, HIST_SALES_LINES)}, scratch, "2024-12-31", max_bad_share=0.25)
+    table = lambda name: read_published(spark, scratch, name)
+    assert spark_rows(table("delivered_files").where("feed = 'hist_sales_lines'").drop("feed")) == [("bad.csv", 2, 2, True), ("good.csv", 2, 0, False)]
+    assert {r.file_name for r in table("hist_sales_typed").collect()} == {"good.csv"} and table("hist_sales").count() == 2
+    assert table("hist_sales_rejects").count() == 0 and table("hist_sales_lines_held").count() == 3
+    assert table("written_rows").where("table_name = 'hist_sales_typed'").first().row_count == 2
+    assert len(parses) == 1
