@@ -1,6 +1,7 @@
 """Files with too many bad rows stay out of the curated tables."""
 
 import datetime as dt
+import threading
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -56,3 +57,15 @@ def test_history_lines_are_parsed_once_and_held_ones_leave_the_table(spark, scra
     assert table("hist_sales_rejects").count() == 0 and table("hist_sales_lines_held").count() == 3
     assert table("written_rows").where("table_name = 'hist_sales_typed'").first().row_count == 2
     assert len(parses) == 1
+
+
+def test_independent_tables_are_written_side_by_side(spark, scratch, monkeypatch):
+    together, write = threading.Barrier(2), warehouse.stage_table
+
+    def meeting(df, root, name, *more):
+        if name in ("kpi_daily_category_sales", "kpi_daily_country_sales"):
+            together.wait(timeout=60)
+        return write(df, root, name, *more)
+
+    monkeypatch.setattr(warehouse, "stage_table", meeting)
+    assert build_tables(spark, _feeds(spark), scratch, "2024-12-31") == 1
