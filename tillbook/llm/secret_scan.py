@@ -4,7 +4,9 @@ Rules name the certain cases. The strings they find are labelled credentials;
 from them a probabilistic automaton is inferred by merging the states of their
 prefix tree that are statistically compatible. Every other string that could be
 a credential is scored by how much likelier that automaton makes its format
-than one inferred from ordinary strings.
+than one inferred from ordinary strings. The automata see a sample. For formats
+too rare for it, all strings are counted by format: those that the rules label
+more often than not are formats of credentials too.
 """
 
 from __future__ import annotations
@@ -12,12 +14,13 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import secrets
 import zlib
 from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.tables import stored
@@ -33,6 +36,7 @@ KINDS = [kind for kind, *_ in RULES] + ["learned"]
 #: Strings that are scored: long runs of credential characters with a digit.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SHAPE = str.maketrans({c: "9" for c in "0123456789"} | {c: "f" for c in "abcdef"} | {c: "z" for c in "ghijklmnopqrstuvwxyz"} | {c: "A" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
+PIECE = re.compile(r"[^_.-]+")
 END = ""
 #: Characters of an example from which a format is learned; what follows them in a longer one is scored like any text.
 LEARNED_LENGTH = 512
@@ -123,20 +127,31 @@ class FormatAutomaton:
         return total
 
 
-FOUND = "doc_id bigint, spans array<struct<start:int,kind:int,end:int>>, secrets array<struct<tag:int,shape:string>>, others array<struct<start:int,end:int,tag:int,shape:string>>"
+FOUND = (
+    "doc_id bigint, text_key string, spans array<struct<start:int,kind:int,end:int>>, secrets array<struct<tag:int,shape:string,format:string>>, "
+    "others array<struct<start:int,end:int,tag:int,shape:string,format:string>>"
+)
+_SHAPED = [("tag", pa.int32()), ("shape", pa.string()), ("format", pa.string())]
 FOUND_ARROW = pa.schema(
     [
         ("doc_id", pa.int64()),
+        ("text_key", pa.string()),
         ("spans", pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
-        ("secrets", pa.list_(pa.struct([("tag", pa.int32()), ("shape", pa.string())]))),
-        ("others", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("tag", pa.int32()), ("shape", pa.string())]))),
+        ("secrets", pa.list_(pa.struct(_SHAPED))),
+        ("others", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), *_SHAPED]))),
     ]
 )
 
 
+def string_format(shape: str) -> str:
+    """The separators of a string, and of every piece between them the kinds of its characters and its length."""
+    return PIECE.sub(lambda m: "".join(sorted(set(m[0]))) + f"{{{len(m[0])}}}", shape)
+
+
 def _shaped(string: str) -> dict:
-    """What may be stored of a credential: its shape, and 16 bits that tell most strings of one shape apart."""
-    return {"tag": zlib.crc32(string.encode()) & 0xFFFF, "shape": string.translate(SHAPE)}
+    """What may be stored of a credential: its shape and format, and 16 bits that tell most strings of one shape apart."""
+    shape = string.translate(SHAPE)
+    return {"tag": zlib.crc32(string.encode()) & 0xFFFF, "shape": shape, "format": string_format(shape)}
 
 
 def scan_text(text: str) -> dict:
@@ -152,8 +167,8 @@ def scan_text(text: str) -> dict:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        yield pa.RecordBatch.from_pylist([{"doc_id": i} | scan_text(t or "") for i, t in zip(ids, texts, strict=True)], FOUND_ARROW)
+        ids, texts, keys = (column.to_pylist() for column in batch.columns)
+        yield pa.RecordBatch.from_pylist([{"doc_id": i, "text_key": k} | scan_text(t or "") for i, t, k in zip(ids, texts, keys, strict=True)], FOUND_ARROW)
 
 
 class SecretFormats:
@@ -170,9 +185,9 @@ class SecretFormats:
         against = self.ordinary.log_likelihood(text) if self.ordinary else len(text) * math.log(0.25)
         return self.credentials.log_likelihood(text) - against > self.margin
 
-    def all_spans(self, found: dict) -> list[tuple[int, int, int]]:
-        """(start, kind, end) of rule matches and learned ones, in order."""
-        more = [(o["start"], len(RULES), o["end"]) for o in found["others"] if self.fits(o["shape"])]
+    def all_spans(self, found: dict, formats: list[str] | None) -> list[tuple[int, int, int]]:
+        """(start, kind, end) of rule matches and learned ones, in order; strings of the given formats are credentials in any case."""
+        more = [(o["start"], len(RULES), o["end"]) for o in found["others"] if o["format"] in (formats or ()) or self.fits(o["shape"])]
         return sorted([(s["start"], s["kind"], s["end"]) for s in found["spans"]] + more)
 
 
@@ -187,7 +202,7 @@ def _describe(formats: SecretFormats):
         for batch in batches:
             rows = []
             for found in batch.to_pylist():
-                spans = formats.all_spans(found)
+                spans = formats.all_spans(found, found["formats"])
                 base = written([s for s in spans if s[1] < len(RULES)])
                 counts = {f"n_{kind}": sum(k == i for _, k, _ in spans) for i, kind in enumerate(KINDS)}
                 rows.append({"doc_id": found["doc_id"]} | counts | {"base_sha256": hashlib.sha256(base.encode()).hexdigest(), "spans": written(spans)})
@@ -202,9 +217,25 @@ def _sample(found: DataFrame, column: str, size: int) -> list[str]:
     return [r.shape for r in strings.orderBy(F.xxhash64("tag", "shape"), "tag", "shape").limit(size).collect()]
 
 
-def _learn(docs: DataFrame, sample: int, margin: float) -> tuple[DataFrame, SecretFormats]:
-    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scan, FOUND), "secret-candidates")
-    return found, SecretFormats(_sample(found, "secrets", sample), _sample(found, "others", sample), margin)
+def _labelled_formats(found: DataFrame) -> DataFrame:
+    """By text_key, those formats of a text's other strings that the rules label more often than not, counted over all different strings."""
+    strings = lambda column, labelled: found.select(F.explode(column).alias("s")).select("s.format", "s.tag", F.xxhash64("s.shape").alias("shape"), F.lit(labelled).alias("labelled"))
+    different = strings("secrets", 1).unionByName(strings("others", 0)).groupBy("format", "tag", "shape").agg(F.max("labelled").alias("labelled"))
+    usual = different.groupBy("format").agg(F.sum("labelled").alias("labelled"), F.count("*").alias("strings")).where("2 * labelled > strings").select("format")
+    held = found.select("text_key", F.explode("others.format").alias("format")).distinct()
+    return stored(held.join(usual, "format").groupBy("text_key").agg(F.collect_list("format").alias("formats")), "secret-formats")
+
+
+def _learn(docs: DataFrame, text_key: Column, sample: int, margin: float) -> tuple[DataFrame, SecretFormats, DataFrame]:
+    """What a scan finds in every text, the learned automata, and by text the formats that need none."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key.alias("text_key"))
+    found = stored(texts.mapInArrow(_scan, FOUND), "secret-candidates")
+    return found, SecretFormats(_sample(found, "secrets", sample), _sample(found, "others", sample), margin), _labelled_formats(found)
+
+
+def _text_key() -> Column:
+    """Tells texts apart. The random part, which is stored nowhere, keeps a short text from being guessed by its key."""
+    return F.sha2(F.concat_ws(" ", F.lit(secrets.token_hex(16)), "text"), 256)
 
 
 def find_secrets(docs: DataFrame, sample: int = 400, margin: float = 5.0) -> DataFrame:
@@ -218,19 +249,21 @@ def find_secrets(docs: DataFrame, sample: int = 400, margin: float = 5.0) -> Dat
     of long ones from the first ``LEARNED_LENGTH`` characters. Every candidate is
     then scored as a whole, however long it is. Only shapes
     of credentials leave a task, never the credentials themselves;
-    a candidate counts if its log-likelihood ratio exceeds ``margin``. Without
+    a candidate counts if its log-likelihood ratio exceeds ``margin``. It also
+    counts, however rare its format (see ``string_format``), if more than half of
+    all different strings of that format are found by a rule somewhere. Without
     any rule match nothing is learned, and the rules' spans are the result. A
     NULL text is an empty one. Repeated rows each get their result. Spans of
     different rules may overlap; a learned one overlaps no other.
     """
-    found, formats = _learn(docs, sample, margin)
-    return found.mapInArrow(_describe(formats), RESULT)
+    found, learned, formats = _learn(docs, _text_key(), sample, margin)
+    return found.drop("secrets").join(formats, "text_key", "left").mapInArrow(_describe(learned), RESULT)
 
 
-def _mask(formats: SecretFormats):
-    def masked(text: str | None) -> str | None:
+def _mask(learned: SecretFormats, columns: list[str]):
+    def masked(text: str | None, formats: list[str] | None) -> str | None:
         last, parts = 0, []
-        for start, _, end in formats.all_spans(scan_text(text or "")):
+        for start, _, end in learned.all_spans(scan_text(text or ""), formats):
             if start >= last:
                 parts += [text[last:start], "<secret>"]
             last = max(last, end)
@@ -238,13 +271,19 @@ def _mask(formats: SecretFormats):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(map(masked, batch.column(at).to_pylist()), pa.string()))
+            kept, at = batch.select(range(len(columns))), columns.index("text")
+            texts = map(masked, kept.column(at).to_pylist(), batch.column(len(columns)).to_pylist())
+            yield kept.set_column(at, "text", pa.array(texts, pa.string()))
 
     return run
 
 
 def mask_secrets(docs: DataFrame, sample: int = 400, margin: float = 5.0) -> DataFrame:
-    """``docs`` with every credential in ``text`` replaced by ``<secret>``; all rows and columns stay."""
-    _, formats = _learn(docs, sample, margin)
-    return docs.mapInArrow(_mask(formats), docs.schema)
+    """``docs`` with every credential in ``text`` replaced by ``<secret>``; all rows and columns stay.
+
+    Credentials are those that ``find_secrets`` finds.
+    """
+    text_key = _text_key()
+    _, learned, formats = _learn(docs, text_key, sample, margin)
+    rows = docs.join(formats, text_key == formats["text_key"], "left").select(*[docs[c] for c in docs.columns], formats["formats"])
+    return rows.mapInArrow(_mask(learned, docs.columns), docs.schema)
