@@ -16,19 +16,30 @@ from tillbook.llm.secret_scan import mask_secrets
 from tillbook.llm.tokens import default_tokenizer
 from tillbook.sources.tables import stored, table_path
 
+#: Text that a task hands to Python at once.
+BATCH_SIZE = "8m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches by size: as many rows as usual would take more memory the longer the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set every document's language; those without any go."""
+    small_batches(spark)
     return keep_known_languages(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask credentials; every document stays."""
+    small_batches(spark)
     return mask_secrets(docs)
 
 
@@ -39,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise the texts and pack them into training sequences, token ids included."""
+    small_batches(spark)
     return pack_texts(docs, default_tokenizer(), keep_ids=True)
 
 
