@@ -17,7 +17,7 @@ from tillbook.llm.tokens import default_tokenizer
 from tillbook.sources.tables import stored, table_path
 
 #: Text that a task hands to Python at once.
-BATCH_SIZE = "8m"
+BATCH_SIZE = "2m"
 
 
 def small_batches(spark: SparkSession) -> None:

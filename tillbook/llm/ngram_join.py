@@ -118,7 +118,7 @@ PACKED_ARROW = pa.schema([("slot", pa.int32())] + [(c, pa.binary()) for c in ("p
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    read = lambda name, kind: np.frombuffer(b"".join(x.as_buffer() for x in table.column(name)), kind)
     grams = read("low", np.uint32).astype(np.uint64) | (read("high", np.uint8).astype(np.uint64) << np.uint64(32))
     fragment = read("fragment", np.int32)
     grams |= (fragment if len(fragment) else np.full(len(grams), table.column("slot")[0].as_py())).astype(np.uint64) << np.uint64(GRAM_BITS)
@@ -204,25 +204,33 @@ def _texts_with_partners(percent: int):
 
     def run(table: pa.Table) -> pa.Table:
         prints, sizes, counts, grams, seen = _unpacked(table)
-        texts = np.repeat(prints, counts)
-        order = np.lexsort((grams, seen, texts))
-        texts, grams, common = texts[order], grams[order].astype(np.int64), np.log(seen[order] % 2**30)
-        own, begins, shared = np.unique(texts, return_index=True, return_counts=True)
-        position = np.argsort(prints, kind="stable")
-        n = sizes[position][np.searchsorted(prints[position], own)]
+        own, first, text = np.unique(prints, return_index=True, return_inverse=True)
+        n, texts = sizes[first], np.repeat(text.astype(np.int32), counts)
+        shared = np.bincount(texts, minlength=len(own))
         least = -(-n.astype(np.int64) * percent // 100)
-        rows = []
-        for k in np.flatnonzero(shared >= least):
-            held = grams[begins[k] : begins[k] + shared[k]]
-            # Of the n - least + 1 rarest n-grams, the first ones are held by no other text.
-            alone = int(n[k] - shared[k])
-            rare = held[: max(0, int(shared[k] - least[k] + 1))].tolist()
-            # The original of many edited copies holds their common n-grams and so is least apart.
-            apart = -common[begins[k] : begins[k] + shared[k]].sum() / n[k]
-            for part in range(PARTS):
-                if len(mine := held[held % PARTS == part]):
-                    rows.append({"print": own[k], "n": n[k], "apart": apart, "part": part, "grams": mine, "rarest": [{"gram": g, "at": alone + i} for i, g in enumerate(rare) if g % PARTS == part]})
-        return pa.Table.from_pylist(rows, SHARED_ARROW)
+        having = shared >= least
+        held = having[texts]
+        texts, grams, seen = texts[held], grams[held].astype(np.int64), seen[held]
+        order = np.lexsort((grams, seen, texts))
+        texts, grams, seen = texts[order], grams[order], seen[order]
+        begins = np.cumsum(shared * having) - shared * having
+        # The original of many edited copies holds their common n-grams and so is least apart.
+        apart = np.zeros(len(own))
+        for k in np.flatnonzero(having):
+            apart[k] = -np.log(seen[begins[k] : begins[k] + shared[k]] % 2**30).sum() / n[k]
+        # Of the n - least + 1 rarest n-grams, the first ones are held by no other text.
+        turn = (np.arange(len(texts)) - begins[texts]).astype(np.int32)
+        rare, at = turn <= (shared - least)[texts], turn + (n - shared).astype(np.int32)[texts]
+
+        rows = texts.astype(np.int64) * PARTS + grams % PARTS
+        order = np.argsort(rows, kind="stable")
+        rows, grams, rare, at = rows[order], grams[order], rare[order], at[order]
+        edges = np.append(np.flatnonzero(np.diff(rows, prepend=-1)), len(rows))
+        k, part = np.divmod(rows[edges[:-1]], PARTS)
+        rarest = pa.StructArray.from_arrays([grams[rare], at[rare]], ["gram", "at"])
+        rare_edges = np.concatenate([[0], np.cumsum(rare)])[edges]
+        lists = [pa.ListArray.from_arrays(pa.array(e, pa.int32()), v) for e, v in ((edges, pa.array(grams)), (rare_edges, rarest))]
+        return pa.table([own[k], n[k], apart[k], part.astype(np.int32), *lists], SHARED_ARROW)
 
     return run
 

@@ -26,6 +26,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 #: Bytes of text that are worked on at once, unless a single text is longer.
 CHUNK_BYTES = 2 << 20
+#: Bytes that are hashed at once, unless a single span is longer; hashing takes some 50 bytes of memory for each.
+HASH_BYTES = 256 << 10
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -36,15 +38,15 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 @cache
 def _usual_power_tables() -> tuple[np.ndarray, np.ndarray]:
-    return _powers(_BASE, CHUNK_BYTES + 1), _powers(_BASE_INVERSE, CHUNK_BYTES + 1)
+    return _powers(_BASE, HASH_BYTES), _powers(_BASE_INVERSE, HASH_BYTES)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """At least the powers 0..n of the hash base and of its inverse modulo 2**64.
 
-    Tables for texts of more than the usual chunk are not kept.
+    Tables for longer spans than usual are not kept.
     """
-    return _usual_power_tables() if n <= CHUNK_BYTES + 1 else (_powers(_BASE, n), _powers(_BASE_INVERSE, n))
+    return _usual_power_tables() if n <= HASH_BYTES else (_powers(_BASE, n), _powers(_BASE_INVERSE, n))
 
 
 def text_chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -91,8 +93,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, table: np.ndarray = FOLDED) -> np.ndarray:
-    """64-bit hash of every byte span; ``table`` gives each byte's value (FOLDED ignores the case of A-Z)."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * down[starts])
+    """64-bit hash of every byte span; ``table`` gives each byte's value (FOLDED ignores the case of A-Z).
+
+    Spans ascend and do not overlap. A hash does not depend on the span's place.
+    """
+    hashes, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(int(np.searchsorted(stops, begin + HASH_BYTES, "right")), first + 1)
+        part, opens, closes = data[begin : stops[last - 1]], starts[first:last] - begin, stops[first:last] - begin
+        up, down = _power_tables(len(part))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(table[part] * up[: len(part)], out=sums[1:])
+        hashes[first:last] = (sums[closes] - sums[opens]) * down[opens]
+        first = last
+    return mix(hashes)
